@@ -21,10 +21,12 @@ def rescale(col: Column | str, o_min: float, o_max: float,
     """Map a declared range [o_min, o_max] linearly onto [n_min, n_max]; no fit, no clipping."""
     if o_max == o_min:
         raise ValueError("rescale needs o_min != o_max")
-    scale = (float(n_max) - float(n_min)) / (float(o_max) - float(o_min))
+    span_new = float(n_max) - float(n_min)
+    span_old = float(o_max) - float(o_min)
     return F.transform(
         _col(col),
-        lambda x: (x.cast("double") - F.lit(float(o_min))) * F.lit(scale) + F.lit(float(n_min)))
+        lambda x: (x.cast("double") - F.lit(float(o_min))) * F.lit(span_new) / F.lit(span_old)
+        + F.lit(float(n_min)))
 
 
 def divide_values(col: Column | str, divisor: float) -> Column:

@@ -6,7 +6,9 @@ keys, so one group may span many partitions; each row takes its index inside its
 from ``monotonically_increasing_id`` after a sort within the partition; and a small table
 of per-(partition, group) counts gives each partition's offset within the group. The only
 wide step on the rows themselves is the range shuffle; the count table has at most
-(partitions + groups) rows.
+(partitions + groups) rows. The ranged rows are checkpointed once (into the shared
+checkpoint folder) so the counts and the rows they are joined back to come from the same
+materialised partitions, whatever the planner does with either side.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -42,6 +46,8 @@ def with_position(df: DataFrame, order_by: Sequence[str | Column],
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("__pid", *groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first"))
     before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(
