@@ -123,13 +123,15 @@ def get_params(layers: list[Layer]) -> np.ndarray:
 
 
 def set_params(layers: list[Layer], vector: np.ndarray) -> list[Layer]:
+    """Load a parameter vector; float64 vectors stay float64, others become float32."""
+    dtype = np.float64 if vector.dtype == np.float64 else np.float32
     pos = 0
     for layer in layers:
         if layer.trainable:
             w_shape, b_shape = parameter_shapes(layer)
             nw, nb = int(np.prod(w_shape)), int(np.prod(b_shape))
-            layer.weights = np.asarray(vector[pos:pos + nw], np.float32)
-            layer.bias = np.asarray(vector[pos + nw:pos + nw + nb], np.float32)
+            layer.weights = np.asarray(vector[pos:pos + nw], dtype)
+            layer.bias = np.asarray(vector[pos + nw:pos + nw + nb], dtype)
             pos += nw + nb
     return layers
 
@@ -173,11 +175,12 @@ def forward(layers: list[Layer], x: np.ndarray, training: bool = False,
     """Run layers ``0..upto`` (all by default) over a batch; return output (and caches).
 
     When ``upto`` names a layer with an activation, the activation is included unless the
-    caller asks for the pre-activation through ``pre_activation_of``.
+    caller asks for the pre-activation through ``pre_activation``.
     """
     caches = []
     last = len(layers) - 1 if upto is None else upto
-    out = x.astype(np.float32, copy=False)
+    dtype = np.float64 if x.dtype == np.float64 else np.float32
+    out = x.astype(dtype, copy=False)
     for idx in range(last + 1):
         layer = layers[idx]
         cache = {"in": out}
@@ -198,7 +201,7 @@ def forward(layers: list[Layer], x: np.ndarray, training: bool = False,
             cache["arg"] = arg if keep_cache else None
         elif layer.kind == "gaussian_dropout":
             if training and layer.rate:
-                noise = dropout_noise(rng, out.shape, float(layer.rate))
+                noise = dropout_noise(rng, out.shape, float(layer.rate)).astype(dtype)
                 out = out * noise
                 cache["noise"] = noise
         elif layer.kind == "flatten":
@@ -211,7 +214,7 @@ def forward(layers: list[Layer], x: np.ndarray, training: bool = False,
         elif layer.activation == "softmax":
             out = softmax_rows(out)
         caches.append(cache)
-    out = out.astype(np.float32, copy=False)
+    out = out.astype(dtype, copy=False)
     return (out, caches) if keep_cache else out
 
 
@@ -278,7 +281,7 @@ def loss_and_gradients(layers: list[Layer], x: np.ndarray, labels: np.ndarray, n
     """Mean cross-entropy, correct count and parameter gradient vector for one mini-batch."""
     probs, caches = forward(layers, x, training=rng is not None, rng=rng, keep_cache=True)
     n = x.shape[0]
-    y = np.zeros((n, num_classes), dtype=np.float32)
+    y = np.zeros((n, num_classes), dtype=probs.dtype)
     y[np.arange(n), labels] = 1.0
     p_true = probs[np.arange(n), labels]
     loss = float(-np.log(np.maximum(p_true, floor)).sum())
@@ -287,5 +290,5 @@ def loss_and_gradients(layers: list[Layer], x: np.ndarray, labels: np.ndarray, n
     parts = []
     for layer, gr in zip(layers, grads):
         if layer.trainable:
-            parts += [gr[0].astype(np.float32).ravel(), gr[1].astype(np.float32).ravel()]
+            parts += [gr[0].ravel(), gr[1].ravel()]
     return loss, correct, np.concatenate(parts)

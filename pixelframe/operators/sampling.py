@@ -48,11 +48,12 @@ def split_train_test_exact(df: DataFrame, id_col: str, test_size: float = 0.2, s
 
 
 def assign_batches(df: DataFrame, id_col: str, num_workers: int, batch_size: int = 100,
-                   window: int = 5, seed: int = 5) -> DataFrame:
+                   window: int = 5, seed: int = 5, number_col: str | None = None) -> DataFrame:
     """Give each row a worker ``shard``, a mini-batch number and a communication ``round``.
 
     shard = key(seed, id) mod num_workers; within a shard rows are numbered by (key, id),
     batch = n div batch_size and round = batch div window. The last partial batch is kept.
+    With ``number_col`` the row's number n within its shard is kept too.
     """
     if num_workers < 1 or batch_size < 1 or window < 1:
         raise ValueError("num_workers, batch_size and window must be positive")
@@ -60,9 +61,11 @@ def assign_batches(df: DataFrame, id_col: str, num_workers: int, batch_size: int
         .withColumn("shard", (F.col("__key") % num_workers).cast("int"))
     numbered = with_position(keyed, ["__key", id_col], group_by=["shard"], name="__n")
     batch = F.floor(F.col("__n") / batch_size).cast("bigint")
-    return (numbered.withColumn("batch", batch)
-            .withColumn("round", F.floor(F.col("batch") / window).cast("bigint"))
-            .drop("__key", "__n"))
+    out = (numbered.withColumn("batch", batch)
+           .withColumn("round", F.floor(F.col("batch") / window).cast("bigint")))
+    if number_col:
+        out = out.withColumn(number_col, F.col("__n"))
+    return out.drop("__key", "__n")
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 100, rank_col: str = "rank") -> DataFrame:

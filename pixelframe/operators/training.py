@@ -160,7 +160,8 @@ def _shard_fn(spec: Network, state_bc, cfg: TrainConfig, epoch: int):
     def run(key, table):
         shard = int(key[0].as_py())
         params, m, v, t = state_bc.value
-        table = table.sort_by([("round", "ascending"), ("batch", "ascending")])
+        table = table.sort_by([("round", "ascending"), ("batch", "ascending"),
+                               ("seq", "ascending")])
         per_round = _mini_batches(table, spec, cfg)
         local = spec.copy_spec()
         p32 = np.asarray(params, np.float32)
@@ -277,9 +278,11 @@ def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
     assigned = assign_batches(
         examples.select(id_col, F.col(features_col).alias("features"),
                         F.col(label_col).cast("int").alias("label")),
-        id_col, cfg.num_workers, cfg.batch_size, cfg.window, cfg.shard_seed)
-    saved = assigned.select("shard", "round", "batch", "label", "features").checkpoint(eager=True)
-    table = (saved.repartition(cfg.num_workers, "shard").sortWithinPartitions("shard", "round", "batch")
+        id_col, cfg.num_workers, cfg.batch_size, cfg.window, cfg.shard_seed, number_col="seq")
+    saved = assigned.select("shard", "round", "batch", "seq", "label", "features") \
+        .checkpoint(eager=True)
+    table = (saved.repartition(cfg.num_workers, "shard")
+             .sortWithinPartitions("shard", "round", "batch", "seq")
              .persist(StorageLevel.MEMORY_AND_DISK))
     table.count()
     return table
