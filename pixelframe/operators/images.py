@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 MODES = {"L": 1, "RGB": 3, "RGBA": 4}
 
 
@@ -92,6 +94,7 @@ def _image_op(fn: Callable[[np.ndarray], np.ndarray]):
 
 
 def _map_images(df: DataFrame, fn, keep: tuple[str, ...]) -> DataFrame:
+    ship_package(df.sparkSession)
     keep_cols = [c for c in keep if c in df.columns]
     schema = T.StructType(list(df.select(*keep_cols).schema.fields) + [
         T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
@@ -150,6 +153,7 @@ def flatten_images(df: DataFrame, height: int = 16, width: int = 16, mode: str =
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {sorted(MODES)}")
+    ship_package(df.sparkSession)
     keep_cols = [c for c in keep if c in df.columns]
     schema = T.StructType(list(df.select(*keep_cols).schema.fields) + [
         T.StructField("features", T.ArrayType(T.FloatType()))])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
 from . import network as nw
 
 LAYER_SCHEMA = (
@@ -163,6 +164,7 @@ def apply_layers(df: DataFrame, net: Network, features_col: str = "features",
     ``upto``'s output before its activation. ``argmax_col`` adds the first-maximum index.
     In ``training`` mode gaussian dropout draws noise seeded by (seed, partition, batch).
     """
+    ship_package(df.sparkSession)
     keep = [c for c in (keep if keep is not None else df.columns) if c != features_col]
     fields = [df.schema[c] for c in keep] + [T.StructField(output_col, T.ArrayType(T.FloatType()))]
     if argmax_col:

@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 
 from . import network as nw
 from .layers import Network, features_matrix
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, ship_package
 from .sampling import assign_batches
 
 
@@ -334,6 +334,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
     spark = examples.sparkSession
     sc = spark.sparkContext
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     bare = spec.copy_spec()
     started = time.perf_counter()
     table = prepare_training_table(examples, id_col, cfg, features_col, label_col)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .png import JPEG_SIGNATURE, UndecodableImage, decode_png
 
 DECODED_SCHEMA = (
@@ -74,6 +75,7 @@ def decode_photos(files: DataFrame) -> DataFrame:
     status is 'ok', 'empty' (no bytes) or 'undecodable'. data holds height*width*channels
     bytes, rows top to bottom, pixels left to right, channels R, G, B, A (grey: one byte).
     """
+    ship_package(files.sparkSession)
     return files.select("path", "batch_id", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
