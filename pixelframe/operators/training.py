@@ -4,12 +4,12 @@ The scheme is accumulated gradient normalisation made synchronous, so runs are r
 and safe under task retries:
 
 1. Every training row gets a worker ``shard``, a mini-batch and a communication ``round``
-   (``sampling.assign_batches``). The table is hash-partitioned by shard, sorted by round,
+   (``sampling.assign_batches``). The table is partitioned one shard per task, sorted by round,
    checkpointed into the shared checkpoint folder and persisted, so every round reads only
    its own rows and a lost executor recomputes from the checkpoint, not from the source.
 2. Each round is one Spark job. The weights and Adam state are broadcast; every shard runs
    up to ``window`` local Adam steps on its mini-batches of that round
-   (``groupBy('shard').applyInArrow``: no shuffle, the table is already partitioned by shard)
+   (grouped ``applyInArrow``: no shuffle, the table is already partitioned by shard)
    and emits its weight change, moments and loss in fixed-size chunks.
 3. Shard results are merged in shard order. When all of them together are small (checked
    against ``driver_merge_bytes``) the driver merges them; otherwise chunks are merged on the
@@ -62,7 +62,7 @@ class TrainConfig:
     scale: float = 250.0
     checkpoint_every: int | None = None
     chunk_size: int = 1 << 20
-    driver_merge_bytes: int = 64 << 20
+    driver_merge_bytes: int = 256 << 20
 
     def __post_init__(self):
         if self.combine not in ("sum", "normalized", "mean"):
@@ -99,8 +99,8 @@ def local_steps(spec: Network, params, m, v, t0, batches, cfg: TrainConfig, rng)
     Returns (delta, m, v, steps, rows, loss_sum, correct).
     """
     p = params.astype(np.float64).copy()
-    m = m.copy()
-    v = v.copy()
+    m = m.astype(np.float64)
+    v = v.astype(np.float64)
     loss_sum, correct, rows = 0.0, 0, 0
     for step, (x, labels) in enumerate(batches, start=1):
         nw.set_params(spec.layers, p.astype(np.float32))
@@ -117,17 +117,17 @@ _SHARD_SCHEMA = T.StructType([
     T.StructField("round", T.LongType()),
     T.StructField("steps", T.IntegerType()), T.StructField("rows", T.LongType()),
     T.StructField("loss", T.DoubleType()), T.StructField("correct", T.LongType()),
-    T.StructField("delta", T.ArrayType(T.DoubleType())),
-    T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("delta", T.BinaryType()),
+    T.StructField("m", T.BinaryType()),
+    T.StructField("v", T.BinaryType()),
 ])
 _MERGED_SCHEMA = T.StructType([
     T.StructField("chunk", T.IntegerType()), T.StructField("shards", T.IntegerType()),
     T.StructField("steps", T.IntegerType()), T.StructField("rows", T.LongType()),
     T.StructField("loss", T.DoubleType()), T.StructField("correct", T.LongType()),
-    T.StructField("delta", T.ArrayType(T.DoubleType())),
-    T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("delta", T.BinaryType()),
+    T.StructField("m", T.BinaryType()),
+    T.StructField("v", T.BinaryType()),
 ])
 
 
@@ -158,7 +158,7 @@ def _shard_fn(spec: Network, state_bc, cfg: TrainConfig, epoch: int):
     emits a stats row (chunk -1) and the final state is emitted in chunks.
     """
     def run(key, table):
-        shard = int(key[0].as_py())
+        shard = int(table.column("shard")[0].as_py())
         params, m, v, t = state_bc.value
         table = table.sort_by([("round", "ascending"), ("batch", "ascending"),
                                ("seq", "ascending")])
@@ -200,19 +200,28 @@ def _shard_fn(spec: Network, state_bc, cfg: TrainConfig, epoch: int):
         for c, lo in enumerate(range(0, len(params), cfg.chunk_size)):
             hi = min(len(params), lo + cfg.chunk_size)
             emit(c, only, total_steps, total_rows, total_loss, total_correct,
-                 contrib[lo:hi], m[lo:hi], v[lo:hi])
+                 _bytes(contrib[lo:hi]), _bytes(m[lo:hi]), _bytes(v[lo:hi]))
         return pa.Table.from_pydict({
             "chunk": pa.array(out["chunk"], pa.int32()), "shard": pa.array(out["shard"], pa.int32()),
             "round": pa.array(out["round"], pa.int64()),
             "steps": pa.array(out["steps"], pa.int32()), "rows": pa.array(out["rows"], pa.int64()),
             "loss": pa.array(out["loss"], pa.float64()), "correct": pa.array(out["correct"], pa.int64()),
-            "delta": pa.array(out["delta"], pa.list_(pa.float64())),
-            "m": pa.array(out["m"], pa.list_(pa.float64())),
-            "v": pa.array(out["v"], pa.list_(pa.float64())),
+            "delta": pa.array(out["delta"], pa.binary()),
+            "m": pa.array(out["m"], pa.binary()),
+            "v": pa.array(out["v"], pa.binary()),
         })
     return run
 
 
+def _bytes(values: np.ndarray) -> bytes:
+    """Wire format of changes and moments: float32 bytes (merges add them in float64)."""
+    return np.ascontiguousarray(values, dtype=np.float32).tobytes()
+
+
+def _vector(blob) -> np.ndarray:
+    return np.frombuffer(blob, dtype=np.float32).astype(np.float64)
+
+
 def merge_shards(combine: str, deltas, ms, vs, rows):
     """Merged change, moments of one chunk from its shards' rows (given in shard order)."""
     delta = np.sum(deltas, axis=0)
@@ -225,9 +234,9 @@ def _merge_fn(combine: str):
     def run(key, table):
         table = table.filter(pc.greater_equal(table.column("chunk"), 0))
         table = table.sort_by([("shard", "ascending")])
-        deltas = np.stack([np.asarray(d, np.float64) for d in table.column("delta").to_pylist()])
-        ms = np.stack([np.asarray(d, np.float64) for d in table.column("m").to_pylist()])
-        vs = np.stack([np.asarray(d, np.float64) for d in table.column("v").to_pylist()])
+        deltas = np.stack([_vector(d) for d in table.column("delta").to_pylist()])
+        ms = np.stack([_vector(d) for d in table.column("m").to_pylist()])
+        vs = np.stack([_vector(d) for d in table.column("v").to_pylist()])
         rows = np.asarray(table.column("rows").to_numpy(), np.float64)
         delta, m_mean, v_mean = merge_shards(combine, deltas, ms, vs, rows)
         return pa.Table.from_pydict({
@@ -237,13 +246,17 @@ def _merge_fn(combine: str):
             "rows": pa.array([int(rows.sum())], pa.int64()),
             "loss": pa.array([float(sum(table.column("loss").to_pylist()))], pa.float64()),
             "correct": pa.array([int(sum(table.column("correct").to_pylist()))], pa.int64()),
-            "delta": pa.array([delta], pa.list_(pa.float64())),
-            "m": pa.array([m_mean], pa.list_(pa.float64())),
-            "v": pa.array([v_mean], pa.list_(pa.float64())),
+            "delta": pa.array([_bytes(delta)], pa.binary()),
+            "m": pa.array([_bytes(m_mean)], pa.binary()),
+            "v": pa.array([_bytes(v_mean)], pa.binary()),
         })
     return run
 
 
+def _as_vector(value) -> np.ndarray:
+    return value if isinstance(value, np.ndarray) else _vector(value)
+
+
 def _merge_on_driver(rows, combine: str) -> list[dict]:
     """The executor merge, done on the driver for small shard results."""
     by_chunk: dict[int, list] = {}
@@ -254,9 +267,9 @@ def _merge_on_driver(rows, combine: str) -> list[dict]:
     for chunk in sorted(by_chunk):
         part = sorted(by_chunk[chunk], key=lambda r: r["shard"])
         delta, m_mean, v_mean = merge_shards(
-            combine, np.array([r["delta"] for r in part], np.float64),
-            np.array([r["m"] for r in part], np.float64),
-            np.array([r["v"] for r in part], np.float64),
+            combine, np.stack([_vector(r["delta"]) for r in part]),
+            np.stack([_vector(r["m"]) for r in part]),
+            np.stack([_vector(r["v"]) for r in part]),
             np.array([r["rows"] for r in part], np.float64))
         merged.append({"chunk": chunk, "shards": len(part),
                        "steps": max(r["steps"] for r in part),
@@ -267,22 +280,46 @@ def _merge_on_driver(rows, combine: str) -> list[dict]:
     return merged
 
 
+def shard_slots(spark, num_workers: int) -> dict[int, int] | None:
+    """For each shard s, an integer whose Spark hash puts it in partition s of ``num_workers``.
+
+    Hash partitioning of the shard numbers themselves collides (two shards in one task,
+    run one after the other); partitioning on these slot values gives every shard its own
+    task. Found with a small Spark query, as Spark's own hash decides the partition.
+    """
+    found: dict[int, int] = {}
+    span = num_workers * 64
+    cands = spark.range(span).select(
+        "id", F.pmod(F.hash("id"), F.lit(num_workers)).alias("p")).collect()
+    for r in cands:
+        found.setdefault(int(r["p"]), int(r["id"]))
+    return found if len(found) == num_workers else None
+
+
 def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
                            features_col: str = "features", label_col: str = "label") -> DataFrame:
     """Shard, batch and round every row, cut lineage, then partition by shard and persist.
 
     The checkpoint (in the shared checkpoint folder) holds the assigned rows; the persisted
-    table above it is hash-partitioned by shard and sorted by round, so each round's grouped
-    step needs no shuffle and a lost cache block is rebuilt from the checkpoint.
+    table above it is hash-partitioned so that each shard has its own partition, and sorted
+    by round, so each round's grouped step needs no shuffle and a lost cache block is
+    rebuilt from the checkpoint. The grouping column is ``slot``.
     """
+    spark = examples.sparkSession
     assigned = assign_batches(
         examples.select(id_col, F.col(features_col).alias("features"),
                         F.col(label_col).cast("int").alias("label")),
         id_col, cfg.num_workers, cfg.batch_size, cfg.window, cfg.shard_seed, number_col="seq")
     saved = assigned.select("shard", "round", "batch", "seq", "label", "features") \
         .checkpoint(eager=True)
-    table = (saved.repartition(cfg.num_workers, "shard")
-             .sortWithinPartitions("shard", "round", "batch", "seq")
+    slots = shard_slots(spark, cfg.num_workers)
+    if slots:
+        lookup = F.create_map(*[x for s, v in sorted(slots.items()) for x in (F.lit(s), F.lit(v))])
+        saved = saved.withColumn("slot", lookup[F.col("shard")].cast("bigint"))
+    else:
+        saved = saved.withColumn("slot", F.col("shard").cast("bigint"))
+    table = (saved.repartition(cfg.num_workers, "slot")
+             .sortWithinPartitions("slot", "round", "batch", "seq")
              .persist(StorageLevel.MEMORY_AND_DISK))
     table.count()
     return table
@@ -366,7 +403,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                 if start_round > max(schedule):
                     start_epoch, start_round = start_epoch + 1, 0
         rounds = sorted(schedule)
-        on_driver = cfg.num_workers * len(params) * 24 <= cfg.driver_merge_bytes
+        on_driver = cfg.num_workers * len(params) * 12 <= cfg.driver_merge_bytes
         # With one shard and the 'sum' or 'mean' rule the merge is the identity, so a whole
         # epoch's rounds can run in one job without changing any result.
         fuse = (cfg.num_workers == 1 and cfg.combine in ("sum", "mean")
@@ -376,10 +413,11 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
             seen = {"loss": 0.0, "correct": 0, "rows": 0}
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
             for group in ([pending] if fuse and pending else [[r] for r in pending]):
-                state_bc = sc.broadcast((params.astype(np.float32), m, v, t))
+                state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
+                                         v.astype(np.float32), t))
                 where = (F.col("round") == group[0]) if len(group) == 1 else \
                     F.col("round").between(group[0], group[-1])
-                per_shard = table.where(where).groupBy("shard").applyInArrow(
+                per_shard = table.where(where).groupBy("slot").applyInArrow(
                     _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA)
                 if on_driver or fuse:
                     collected = per_shard.collect()
@@ -392,9 +430,9 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                 state_bc.unpersist()
                 if not merged:
                     continue
-                params = params + np.concatenate([np.asarray(r["delta"]) for r in merged])
-                m = np.concatenate([np.asarray(r["m"]) for r in merged])
-                v = np.concatenate([np.asarray(r["v"]) for r in merged])
+                params = params + np.concatenate([_as_vector(r["delta"]) for r in merged])
+                m = np.concatenate([_as_vector(r["m"]) for r in merged])
+                v = np.concatenate([_as_vector(r["v"]) for r in merged])
                 head = merged[0]
                 t += int(head["steps"])
                 seen["loss"] += head["loss"]
