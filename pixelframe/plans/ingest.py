@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources import grid, lines, photos
-from ..sources.tables import read_table
+from ..session import scratch_path
+from ..sources import grid, lines, photos, sinks
+from ..sources.tables import read_table, spread
 
 
 def pixel_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "pixel_lines").select("source", "value")
+    return spread(read_table(spark, base_dir, "pixel_lines").select("source", "value"))
 
 
 def pixel_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def photo_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "photo_files")
 
 
+def photo_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The files with their bytes, spread for decoding (only the columns decoding needs)."""
+    return spread(photo_files(spark, base_dir).select("path", "batch_id", "content"))
+
+
 def line_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid labelled examples of the pixel lines (the examples table of line ingest)."""
     return lines.line_examples(pixel_lines(spark, base_dir))
@@ -36,7 +42,7 @@ def grid_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_photos(spark: SparkSession, base_dir: str) -> DataFrame:
-    return photos.decode_photos(photo_files(spark, base_dir))
+    return photos.decode_photos(photo_contents(spark, base_dir))
 
 
 def photo_images(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,11 +50,39 @@ def photo_images(spark: SparkSession, base_dir: str) -> DataFrame:
     return photos.photo_images(decoded_photos(spark, base_dir))
 
 
+def ingest_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None):
+    """Validate the pixel lines once and write the examples table and the quarantine.
+
+    Returns (examples, quarantine) read back from ``out_dir`` (a fresh folder under the
+    checkpoint folder by default).
+    """
+    target = out_dir or scratch_path(spark, "line-ingest")
+    schema = sinks.write_outputs(lines.line_outputs(pixel_lines(spark, base_dir)), target)
+    return (sinks.read_output(spark, target, schema, "examples", lines.EXAMPLE_COLUMNS),
+            sinks.read_output(spark, target, schema, "quarantine", lines.QUARANTINE_COLUMNS))
+
+
+def ingest_grid(spark: SparkSession, base_dir: str, out_dir: str | None = None):
+    """Validate the wide table once and write the examples table and the quarantine."""
+    target = out_dir or scratch_path(spark, "grid-ingest")
+    schema = sinks.write_outputs(grid.grid_outputs(pixel_grid(spark, base_dir)), target)
+    return (sinks.read_output(spark, target, schema, "examples", grid.EXAMPLE_COLUMNS),
+            sinks.read_output(spark, target, schema, "quarantine", grid.QUARANTINE_COLUMNS))
+
+
+def ingest_photos(spark: SparkSession, base_dir: str, out_dir: str | None = None):
+    """Decode every landed file once and write the image table and the quarantine."""
+    target = out_dir or scratch_path(spark, "photo-ingest")
+    schema = sinks.write_outputs(photos.photo_outputs(decoded_photos(spark, base_dir)), target)
+    return (sinks.read_output(spark, target, schema, "images", photos.IMAGE_COLUMNS),
+            sinks.read_output(spark, target, schema, "quarantine", photos.QUARANTINE_COLUMNS))
+
+
 # Queries ---------------------------------------------------------------------------------
 
 def line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw pixel CSV lines to labelled examples; headers and blank lines skipped."""
-    return line_examples(spark, base_dir)
+    """Raw pixel CSV lines to a written table of labelled examples (and a quarantine)."""
+    return ingest_lines(spark, base_dir)[0]
 
 
 def line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,8 +108,8 @@ def feature_widths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def grid_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid rows of the wide pixel table as labelled examples with a feature array."""
-    return grid_examples(spark, base_dir)
+    """Valid wide-table rows written as labelled examples (invalid ones to a quarantine)."""
+    return ingest_grid(spark, base_dir)[0]
 
 
 def grid_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,8 +118,8 @@ def grid_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def photo_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed photo files decoded by content into an image table keyed by path."""
-    return photo_images(spark, base_dir)
+    """Landed photo files decoded by content into a written image table keyed by path."""
+    return ingest_photos(spark, base_dir)[0]
 
 
 def photo_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,3 +75,26 @@ def grid_quarantine(df: DataFrame) -> DataFrame:
         df.select("source", "label", reason.alias("reason"), nulls.cast("int").alias("null_pixels"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def grid_outputs(df: DataFrame) -> DataFrame:
+    """One judgement of the wide table, rows tagged ``output`` 'examples' or 'quarantine'."""
+    cols = pixel_columns(df)
+    nulls = _null_count(cols)
+    label_ok = _label_ok(F.col("label"))
+    good = label_ok & (nulls == 0)
+    return df.select(
+        F.when(good, F.lit("examples")).otherwise(F.lit("quarantine")).alias("output"),
+        "source",
+        F.when(good, F.when(F.col("source").startswith(TEST_PREFIX), F.lit("test"))
+               .otherwise(F.lit("train"))).alias("split"),
+        F.col("label").cast("int").alias("label"),
+        F.when(good, F.concat(F.lit("class_"), F.col("label").cast("string"))).alias("category"),
+        F.when(good, F.array(*[F.col(c).cast("float") for c in cols])).alias("features"),
+        F.when(~good, F.when(~label_ok, F.lit("label")).otherwise(F.lit("pixel"))).alias("reason"),
+        F.when(~good, nulls.cast("int")).alias("null_pixels"),
+    )
+
+
+EXAMPLE_COLUMNS = ["source", "split", "label", "category", "features"]
+QUARANTINE_COLUMNS = ["source", "label", "reason", "null_pixels"]

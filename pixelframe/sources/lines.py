@@ -19,12 +19,20 @@ TEST_PREFIX = "incoming/test/"
 
 # A number token: digits, optionally a '.' and more digits. '\z' is the true end of input.
 _NUMBER = r"[0-9]+(\.[0-9]+)?"
-_LABEL_RE = r"^ *0*[0-8] *\z"
+# The same token with possessive quantifiers, which never backtrack (valid tokens are
+# unambiguous), for the hot validity check over whole lines.
+_NUMBER_FAST = r"[0-9]++(?:\.[0-9]++)?+"
+_LABEL_RE = r"^ *+0*[0-8] *+\z"
 
 
 def _pixels_pattern(n: int) -> str:
     """Regex for ``n`` comma-separated number tokens, each padded by spaces."""
-    return rf"^( *{_NUMBER} *,){{{n - 1}}} *{_NUMBER} *\z"
+    return rf"^(?: *+{_NUMBER_FAST} *+,){{{n - 1}}} *+{_NUMBER_FAST} *+\z"
+
+
+def _field_count(text: Column) -> Column:
+    """Number of comma-separated fields, counted without splitting."""
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1
 
 
 def line_text(value: str = "value") -> Column:
@@ -78,8 +86,8 @@ def parse_labeled_lines(df: DataFrame, value: str = "value") -> DataFrame:
 def _judged(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the line's kind (blank, header, data, bad) and the first rule a bad line breaks."""
     text = line_text(value)
-    n_fields = F.size(F.split(text, ",", -1))
-    head = F.substring_index(text, ",", 1)
+    n_fields = _field_count(F.col("__text"))
+    head = F.substring_index(F.col("__text"), ",", 1)
     tail = F.expr("substring(__text, length(substring_index(__text, ',', 1)) + 2)")
     reason = (
         F.when(n_fields != NUM_PIXELS + 1, F.lit("field_count"))
@@ -101,17 +109,21 @@ def _judged(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def _examples(judged: DataFrame, keep_text: bool = False) -> DataFrame:
-    fields = F.transform(F.split(F.col("__text"), ",", -1), lambda x: F.trim(x))
-    label = fields.getItem(0).cast("int")
-    extra = [F.array_join(fields, ",").alias("text")] if keep_text else []
-    return judged.where(F.col("__kind") == "data").select(
+    # A valid line holds only number tokens padded by spaces, so its trimmed fields joined
+    # by commas are the line without its spaces; everything below is built-in and codegen'd.
+    clean = judged.where(F.col("__kind") == "data").select(
+        "source", F.replace(F.col("__text"), F.lit(" "), F.lit("")).alias("__clean"))
+    parts = F.split(F.col("__clean"), ",", -1)
+    label = F.substring_index(F.col("__clean"), ",", 1).cast("int")
+    extra = [F.col("__clean").alias("text")] if keep_text else []
+    return clean.select(
         "source",
         F.when(F.col("source").startswith(TEST_PREFIX), F.lit("test"))
         .otherwise(F.lit("train")).alias("split"),
-        F.md5(F.array_join(fields, ",")).alias("example_key"),
+        F.md5(F.col("__clean")).alias("example_key"),
         label.alias("label"),
         F.concat(F.lit("class_"), label.cast("string")).alias("category"),
-        F.transform(F.slice(fields, 2, NUM_PIXELS), lambda x: x.cast("float")).alias("features"),
+        F.slice(parts, 2, NUM_PIXELS).cast("array<float>").alias("features"),
         *extra,
     )
 
@@ -143,3 +155,33 @@ def split_lines(df: DataFrame, value: str = "value") -> tuple[DataFrame, DataFra
         "source", F.col(value).alias("value"), F.col("__reason").alias("reason"),
         F.col("__fields").cast("int").alias("fields"))
     return _examples(judged), quarantine
+
+
+def line_outputs(df: DataFrame, value: str = "value") -> DataFrame:
+    """One judgement, both outputs: rows tagged ``output`` 'examples' or 'quarantine'.
+
+    Writing this frame partitioned by ``output`` stores the examples table and the
+    quarantine in a single pass over the input; blank and header lines are dropped.
+    """
+    judged = _judged(df, value)
+    data = F.col("__kind") == "data"
+    clean = F.replace(F.col("__text"), F.lit(" "), F.lit(""))
+    label = F.substring_index(clean, ",", 1).cast("int")
+    return judged.where(F.col("__kind").isin("data", "bad")).select(
+        F.when(data, F.lit("examples")).otherwise(F.lit("quarantine")).alias("output"),
+        "source",
+        F.when(data, F.when(F.col("source").startswith(TEST_PREFIX), F.lit("test"))
+               .otherwise(F.lit("train"))).alias("split"),
+        F.when(data, F.md5(clean)).alias("example_key"),
+        F.when(data, label).alias("label"),
+        F.when(data, F.concat(F.lit("class_"), label.cast("string"))).alias("category"),
+        F.when(data, F.slice(F.split(clean, ",", -1), 2, NUM_PIXELS).cast("array<float>"))
+        .alias("features"),
+        F.when(~data, F.col(value)).alias("value"),
+        F.when(~data, F.col("__reason")).alias("reason"),
+        F.when(~data, F.col("__fields").cast("int")).alias("fields"),
+    )
+
+
+EXAMPLE_COLUMNS = ["source", "split", "example_key", "label", "category", "features"]
+QUARANTINE_COLUMNS = ["source", "value", "reason", "fields"]

@@ -89,3 +89,16 @@ def photo_quarantine(decoded: DataFrame) -> DataFrame:
     """Files that are empty or cannot be decoded, with the reason."""
     return decoded.where(F.col("status") != "ok").select(
         "path", "batch_id", "length", F.col("status").alias("reason"))
+
+
+def photo_outputs(decoded: DataFrame) -> DataFrame:
+    """Decoded files tagged ``output`` 'images' or 'quarantine', for a single-pass write."""
+    ok = F.col("status") == "ok"
+    return decoded.select(
+        F.when(ok, F.lit("images")).otherwise(F.lit("quarantine")).alias("output"),
+        "path", "batch_id", "height", "width", "channels", "data", "length",
+        F.when(~ok, F.col("status")).alias("reason"))
+
+
+IMAGE_COLUMNS = ["path", "batch_id", "height", "width", "channels", "data"]
+QUARANTINE_COLUMNS = ["path", "batch_id", "length", "reason"]

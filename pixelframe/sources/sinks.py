@@ -37,3 +37,15 @@ def write_images(images: DataFrame, out_dir: str) -> None:
     """Store an image table losslessly as Parquet keyed by path (raw samples, no codec loss)."""
     (images.select("path", "height", "width", "channels", "data")
      .write.mode("errorifexists").parquet(out_dir))
+
+
+def write_outputs(tagged: DataFrame, out_dir: str):
+    """Write a frame tagged by ``output`` once, one folder per output value; returns its schema."""
+    tagged.write.mode("errorifexists").partitionBy("output").parquet(out_dir)
+    return tagged.schema
+
+
+def read_output(spark, out_dir: str, schema, name: str, columns: list[str]) -> DataFrame:
+    """One output of ``write_outputs``, with its own columns (empty when it has no rows)."""
+    df = spark.read.schema(schema).parquet(out_dir)
+    return df.where(F.col("output") == name).select(*columns)
