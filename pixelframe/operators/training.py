@@ -300,7 +300,7 @@ def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
                            features_col: str = "features", label_col: str = "label") -> DataFrame:
     """Shard, batch and round every row, cut lineage, then partition by shard and persist.
 
-    The checkpoint (in the shared checkpoint folder) holds the assigned rows; the persisted
+    The checkpoint (in the shared checkpoint folder) holds the ranked rows; the persisted
     table above it is hash-partitioned so that each shard has its own partition, and sorted
     by round, so each round's grouped step needs no shuffle and a lost cache block is
     rebuilt from the checkpoint. The grouping column is ``slot``.
@@ -310,8 +310,9 @@ def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
         examples.select(id_col, F.col(features_col).alias("features"),
                         F.col(label_col).cast("int").alias("label")),
         id_col, cfg.num_workers, cfg.batch_size, cfg.window, cfg.shard_seed, number_col="seq")
-    saved = assigned.select("shard", "round", "batch", "seq", "label", "features") \
-        .checkpoint(eager=True)
+    # assign_batches has already checkpointed the ranked rows; recomputing from there is a
+    # scan plus a broadcast join, so no second checkpoint is taken.
+    saved = assigned.select("shard", "round", "batch", "seq", "label", "features")
     slots = shard_slots(spark, cfg.num_workers)
     if slots:
         lookup = F.create_map(*[x for s, v in sorted(slots.items()) for x in (F.lit(s), F.lit(v))])

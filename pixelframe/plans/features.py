@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import arrays
 from ..operators import features, metrics, sampling
+from ..session import scratch_path
 from ..sources import grid, lines, sinks
 from . import ingest
 
@@ -102,14 +103,13 @@ def pixel_range_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_pixel_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valid line examples as CSV text in the seeded shuffled order (seed 4).
+    """Valid line examples written as CSV text in the seeded shuffled order (seed 4).
 
-    Returns (rank, value). With ``out_dir`` the lines are also written there as CSV files,
-    each starting with the header, in rank order.
+    The files go to ``out_dir`` (a new folder under the checkpoint folder by default), each
+    starting with the header and holding a run of consecutive ranks. Returns (rank, value).
     """
     ex = lines.line_examples(ingest.pixel_lines(spark, base_dir), keep_text=True)
     text = sinks.example_text(ex)
     ranked = sampling.shuffle_rows(text, "example_key", SEED).select("rank", "value")
-    if out_dir is not None:
-        sinks.write_pixel_csv(ranked, out_dir)
+    sinks.write_pixel_csv(ranked, out_dir or scratch_path(spark, "pixel-csv"))
     return ranked

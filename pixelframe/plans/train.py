@@ -85,10 +85,18 @@ def _history_frame(spark, history) -> DataFrame:
 
 
 def labelled_photo_features(spark, base_dir, size: int) -> DataFrame:
-    """Labelled decodable photos made RGB, stretched to size x size and flattened (0-255)."""
-    labelled = labels.labelled_images(spark, base_dir)
-    flat = images.flatten_images(labelled, size, size, "RGB", keep=("path", "label"))
-    return sampling.split_train_test(flat, "path", labels.TEST_SIZE, labels.SEED)
+    """Labelled decodable photos made RGB, stretched to size x size and flattened (0-255).
+
+    Images are flattened before the join with their labels, so the shuffle carries the
+    fixed-size feature vectors, not the raw photos.
+    """
+    from . import ingest
+    flat = images.flatten_images(ingest.photo_images(spark, base_dir), size, size, "RGB",
+                                 keep=("path",))
+    lab = labels.photo_labels(spark, base_dir).where(F.col("label").isNotNull()) \
+        .select("path", "label")
+    return sampling.split_train_test(flat.join(lab, on="path", how="inner"), "path",
+                                     labels.TEST_SIZE, labels.SEED)
 
 
 def folder_train_validate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,3 +119,23 @@ def test_grid_scan_prunes_columns(spark, data_dir):
     df = ingest.grid_quarantine(spark, data_dir).select("source", "reason")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+def test_pixel_csv_files_start_with_header_in_rank_order(spark, data_dir, tmp_path):
+    import glob
+    from pixelframe.plans import features as fplans
+    from pixelframe.sources.sinks import CSV_HEADER
+    out = str(tmp_path / "csv")
+    ranked = fplans.export_pixel_csv(spark, data_dir, out)
+    files = sorted(glob.glob(out + "/part-*"))
+    assert files
+    lines_out = []
+    for f in files:
+        with open(f) as fh:
+            content = fh.read().splitlines()
+        assert content[0] == CSV_HEADER
+        lines_out += content[1:]
+    expected = [r["value"] for r in ranked.orderBy("rank").collect()]
+    assert len(lines_out) == len(expected)
+    # repeated examples have equal text, so the sequences must match exactly
+    assert lines_out == expected
