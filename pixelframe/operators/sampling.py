@@ -73,3 +73,27 @@ def preview(df: DataFrame, order_by: list[str], n: int = 100, rank_col: str = "r
     top = df.orderBy(*order_by).limit(n)
     return with_position(top, order_by, name=rank_col, num_partitions=1) \
         .withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
+def feature_dim(df: DataFrame, col: str = "features") -> int | None:
+    """Width of the feature vectors, read from one row (None for an empty table)."""
+    row = df.select(F.size(col)).limit(1).collect()
+    return int(row[0][0]) if row else None
+
+
+def select_model_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Keep only the columns training or scoring needs, before any Python step or cache."""
+    return df.select(*cols)
+
+
+def materialize(df: DataFrame, num_partitions: int, key: str | None = None) -> DataFrame:
+    """Spread rows over ``num_partitions`` workers (by ``key`` when given) and pin them.
+
+    The persisted copy spills to disk rather than failing, and a lost block is recomputed
+    from the plan; ``count`` forces it once.
+    """
+    from pyspark import StorageLevel
+    spread_df = df.repartition(num_partitions, key) if key else df.repartition(num_partitions)
+    pinned = spread_df.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned

@@ -26,7 +26,8 @@ def read_pixel_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path).withColumn("source", F.input_file_name())
+    df = reader.csv(path)
+    return df.select(F.col("_metadata.file_path").alias("source"), *df.columns)
 
 
 def _label_ok(label: Column) -> Column:

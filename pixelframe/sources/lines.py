@@ -35,6 +35,26 @@ def _field_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1
 
 
+def read_lines(spark, path: str) -> DataFrame:
+    """Raw lines of the CSV files under ``path``, one row per line with its file path.
+
+    This is the shape the stored ``pixel_lines`` table has, so every line job runs on either.
+    """
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source"), "value")
+
+
+def read_labeled_lines(spark, path: str) -> DataFrame:
+    """Labelled examples straight from pixel CSV files: lines read, judged and parsed."""
+    return line_examples(read_lines(spark, path))
+
+
+def category_name(col: Column | str, prefix: str = "class_") -> Column:
+    """A category from a label: ``prefix`` followed by the label text."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.concat(F.lit(prefix), c.cast("string"))
+
+
 def line_text(value: str = "value") -> Column:
     """The line with one trailing carriage return removed."""
     v = F.col(value)

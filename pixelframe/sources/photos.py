@@ -23,13 +23,35 @@ DECODED_SCHEMA = (
 )
 
 
+def _uri(col):
+    """Paths as Spark's file listing writes them ('file:///x' and 'file:/x' alike)."""
+    return F.regexp_replace(col, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
 def read_photo_files(spark: SparkSession, path: str, batch_from_folder: bool = True) -> DataFrame:
     """List image files under ``path`` with Spark's binary-file source.
 
-    ``batch_id`` is the name of the folder a file landed in when that is a number.
+    ``batch_id`` is the name of the folder a file landed in when that is a number. The
+    binary-file scan skips zero-length files, so files the listing holds but the scan did
+    not return are added back with empty content (they are quarantined as 'empty').
     """
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-          .withColumnRenamed("modificationTime", "modified"))
+          .withColumnRenamed("modificationTime", "modified")
+          .withColumn("path", _uri(F.col("path"))))
+    listed = spark.createDataFrame([(p,) for p in df.inputFiles()], "path string") \
+        .select(_uri(F.col("path")).alias("path"))
+    missing = [r["path"] for r in listed.join(df.select("path"), "path", "left_anti").collect()]
+    if missing:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        rows = []
+        for p in missing:
+            hp = jvm.org.apache.hadoop.fs.Path(p)
+            status = hp.getFileSystem(conf).getFileStatus(hp)
+            rows.append((p, status.getModificationTime(), status.getLen(), bytearray()))
+        empty = spark.createDataFrame(rows, "path string, ms bigint, length bigint, content binary") \
+            .select("path", F.timestamp_millis("ms").alias("modified"), "length", "content")
+        df = df.select("path", "modified", "length", "content").unionByName(empty)
     batch = F.element_at(F.split("path", "/"), -2).try_cast("bigint") if batch_from_folder \
         else F.lit(None).cast("bigint")
     return df.select("path", batch.alias("batch_id"), "modified", "length", "content")
