@@ -19,7 +19,7 @@ DEFAULT_CLASS = 1
 BUCKET_WIDTH = 256
 BROADCAST_RANGES = 64
 
-# The nine half-open position ranges (lo, hi, class) of the original landmark photo folder,
+# The nine half-open listing-position ranges (lo, hi, class) of the landmark photo collection,
 # in order; every other position has class 1.
 LANDMARK_RANGES = [
     (0, 114, 0),

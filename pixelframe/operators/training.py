@@ -78,6 +78,7 @@ class TrainResult:
     history: list[dict] = field(default_factory=list)
     training_seconds: float = 0.0
     train_rows: int = 0
+    prepare_seconds: float = 0.0
 
     @property
     def updates(self) -> int:
@@ -376,6 +377,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
     bare = spec.copy_spec()
     started = time.perf_counter()
     table = prepare_training_table(examples, id_col, cfg, features_col, label_col)
+    prepared_at = time.perf_counter()
     # Evaluation sets are scored after every epoch: materialise them once.
     if validation is not None:
         validation = validation.select(features_col, label_col).checkpoint(eager=True)
@@ -414,6 +416,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
             seen = {"loss": 0.0, "correct": 0, "rows": 0}
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
             for group in ([pending] if fuse and pending else [[r] for r in pending]):
+                round_started = time.perf_counter()
                 state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
                                          v.astype(np.float32), t))
                 where = (F.col("round") == group[0]) if len(group) == 1 else \
@@ -441,7 +444,8 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                 seen["rows"] += head["rows"]
                 if len(group) == 1:
                     log.append({"epoch": epoch, "round": int(group[0]),
-                                "shards": int(head["shards"]), "rows": int(head["rows"])})
+                                "shards": int(head["shards"]), "rows": int(head["rows"]),
+                                "seconds": round(time.perf_counter() - round_started, 3)})
                 else:
                     stats = sorted((r for r in collected if r["chunk"] < 0), key=lambda r: r["round"])
                     log.extend({"epoch": epoch, "round": int(r["round"]), "shards": 1,
@@ -460,7 +464,8 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
         nw.set_params(net.layers, params.astype(np.float32))
         return TrainResult(network=net, round_log=log, history=history,
                            training_seconds=time.perf_counter() - started,
-                           train_rows=int(sum(r for _, r in schedule.values())))
+                           train_rows=int(sum(r for _, r in schedule.values())),
+                           prepare_seconds=prepared_at - started)
     finally:
         table.unpersist()
 

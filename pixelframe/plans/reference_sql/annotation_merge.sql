@@ -16,13 +16,13 @@ WITH rows AS (
   FROM (SELECT DISTINCT batch_id, version FROM sheets) s
   LEFT JOIN ranged r ON r.batch_id = s.batch_id AND r.version = s.version
   GROUP BY s.batch_id, s.version
-), verdicts AS (
+), sheet_status AS (
   SELECT batch_id, version, ranges,
          CASE WHEN bad_label = 1 THEN 'label' WHEN overlap = 1 THEN 'overlap' END AS reason
   FROM judged
 ), current_ranges AS (
   SELECT r.batch_id, r.version, r.lo, r.hi, r.label FROM ranged r
-  JOIN verdicts v ON r.batch_id = v.batch_id AND r.version = v.version
+  JOIN sheet_status v ON r.batch_id = v.batch_id AND r.version = v.version
   WHERE v.reason IS NULL
 ), positions AS (
   SELECT path, batch_id,
@@ -32,7 +32,7 @@ WITH rows AS (
   SELECT p.path, p.batch_id, CAST(p.position AS BIGINT) AS position,
          CAST(CASE WHEN v.batch_id IS NULL THEN NULL ELSE coalesce(c.label, 1) END AS INTEGER) AS label
   FROM positions p
-  LEFT JOIN (SELECT batch_id FROM verdicts WHERE reason IS NULL) v ON p.batch_id = v.batch_id
+  LEFT JOIN (SELECT batch_id FROM sheet_status WHERE reason IS NULL) v ON p.batch_id = v.batch_id
   LEFT JOIN current_ranges c ON c.batch_id = p.batch_id AND p.position >= c.lo AND p.position < c.hi
 )
 SELECT batch_id, version, lo, hi, label FROM current_ranges

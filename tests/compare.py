@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference over the same stored tables."""
+"""Comparing a Spark result with rows a DuckDB statement gives over the same stored tables."""
 
 from __future__ import annotations
 
