@@ -63,6 +63,7 @@ class TrainConfig:
     checkpoint_every: int | None = None
     chunk_size: int = 1 << 20
     driver_merge_bytes: int = 256 << 20
+    inline_state_bytes: int = 4 << 20
 
     def __post_init__(self):
         if self.combine not in ("sum", "normalized", "mean"):
@@ -355,6 +356,16 @@ def load_state(spark, state_dir: str):
     }
 
 
+class _Inline:
+    """A value shipped with the task itself, read like a broadcast variable."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def unpersist(self):
+        pass
+
+
 class StopTraining(Exception):
     """Raised when a run is stopped on purpose after a given number of rounds."""
 
@@ -417,8 +428,11 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
             for group in ([pending] if fuse and pending else [[r] for r in pending]):
                 round_started = time.perf_counter()
-                state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
-                                         v.astype(np.float32), t))
+                state = (params.astype(np.float32), m.astype(np.float32),
+                         v.astype(np.float32), t)
+                # A small state travels inside the task closure; a large one is broadcast.
+                state_bc = _Inline(state) if 12 * len(params) <= cfg.inline_state_bytes \
+                    else sc.broadcast(state)
                 where = (F.col("round") == group[0]) if len(group) == 1 else \
                     F.col("round").between(group[0], group[-1])
                 per_shard = table.where(where).groupBy("slot").applyInArrow(
