@@ -28,7 +28,6 @@ and safe under task retries:
 from __future__ import annotations
 
 import json
-import math
 import time
 from dataclasses import dataclass, field
 
@@ -510,11 +509,3 @@ def evaluate(df: DataFrame, net: Network, features_col: str = "features", label_
                    F.avg((F.col("prediction_index") == F.col(label_col)).cast("double"))
                    .alias("acc")).collect()[0]
     return r["loss"], r["acc"]
-
-
-def model_parameters(net: Network) -> int:
-    return nw.count_parameters(net.layers)
-
-
-def rounds_per_epoch(rows_per_shard: int, cfg: TrainConfig) -> int:
-    return math.ceil(rows_per_shard / (cfg.batch_size * cfg.window))
