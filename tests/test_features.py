@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from pixelframe.functions import arrays
 from pixelframe.operators import features

@@ -66,6 +66,7 @@ def test_spark_image_source_agrees(spark):
 
 
 def test_decode_photos_splits_good_and_bad(spark):
+    # Made-up files for the test: a PNG under a JPG name, an empty file, a text file.
     good = encode_png(np.full((2, 3, 1), 9, np.uint8))
     files = _files_frame(spark, [("landing/1/a.JPG", good), ("landing/1/b.png", b""),
                                  ("landing/1/notes.txt", b"hello"),

@@ -37,6 +37,7 @@ SHEET = "batch_id bigint, version int, lo bigint, hi bigint, label int"
 
 
 def test_sheet_rules(spark):
+    # Made-up label sheets for the test, one batch per rule.
     rows = [
         (1, 1, 0, 5, 3), (1, 2, 0, 2, 4), (1, 2, 2, 9, 5), (1, 2, 2, 9, 5),  # v2 replaces v1
         (2, 1, 0, 5, 3), (2, 1, 3, 6, 2),                                    # overlap
@@ -62,6 +63,7 @@ def test_upsert_in_any_grouping(spark):
 
 
 def test_photo_positions_and_labels_brute_force(spark):
+    # Made-up file listing and sheets for the test.
     files = [(f"landing/{b}/{name}", b) for b in (7, 8)
              for name in ["b.png", "a.png", "é.png", "Z.png", "a (1).png", "c.png"]]
     # one hot batch with many files

@@ -42,6 +42,7 @@ def test_text_line_reader_gives_the_same_examples(spark, data_dir, tmp_path):
 
 
 def test_landing_folder_reader(spark, tmp_path):
+    # Made-up landing folder for the test: one PNG and one empty upload.
     (tmp_path / "17").mkdir()
     (tmp_path / "17" / "a.png").write_bytes(encode_png(np.full((3, 4, 3), 5, np.uint8)))
     (tmp_path / "17" / "b.jpg").write_bytes(b"")
