@@ -57,38 +57,47 @@ def read_photo_files(spark: SparkSession, path: str, batch_from_folder: bool = T
     return df.select("path", batch.alias("batch_id"), "modified", "length", "content")
 
 
+OUTPUT_ROWS = 1024
+
+
+def _decode_rows(paths, batch_ids, contents):
+    out = {k: [] for k in ("length", "status", "height", "width", "channels", "data")}
+    for content in contents:
+        content = content or b""
+        out["length"].append(len(content))
+        status, shape, data = "ok", (None, None, None), None
+        if not content:
+            status = "empty"
+        else:
+            try:
+                if content.startswith(JPEG_SIGNATURE):
+                    raise UndecodableImage("JPEG decoding is not available")
+                h, w, c, data = decode_png(content)
+                shape = (h, w, c)
+            except UndecodableImage:
+                status = "undecodable"
+        out["status"].append(status)
+        out["height"].append(shape[0])
+        out["width"].append(shape[1])
+        out["channels"].append(shape[2])
+        out["data"].append(data)
+    return pa.RecordBatch.from_arrays(
+        [paths, batch_ids,
+         pa.array(out["length"], pa.int64()), pa.array(out["status"], pa.string()),
+         pa.array(out["height"], pa.int32()), pa.array(out["width"], pa.int32()),
+         pa.array(out["channels"], pa.int32()), pa.array(out["data"], pa.binary())],
+        names=["path", "batch_id", "length", "status", "height", "width", "channels", "data"],
+    )
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Decoded pixels can be several times larger than the compressed files, so output is
+    # yielded in slices of at most OUTPUT_ROWS files to bound the worker's memory.
     for batch in batches:
-        paths = batch.column("path")
-        batch_ids = batch.column("batch_id")
-        contents = batch.column("content").to_pylist()
-        out = {k: [] for k in ("length", "status", "height", "width", "channels", "data")}
-        for content in contents:
-            content = content or b""
-            out["length"].append(len(content))
-            status, shape, data = "ok", (None, None, None), None
-            if not content:
-                status = "empty"
-            else:
-                try:
-                    if content.startswith(JPEG_SIGNATURE):
-                        raise UndecodableImage("JPEG decoding is not available")
-                    h, w, c, data = decode_png(content)
-                    shape = (h, w, c)
-                except UndecodableImage:
-                    status = "undecodable"
-            out["status"].append(status)
-            out["height"].append(shape[0])
-            out["width"].append(shape[1])
-            out["channels"].append(shape[2])
-            out["data"].append(data)
-        yield pa.RecordBatch.from_arrays(
-            [paths, batch_ids,
-             pa.array(out["length"], pa.int64()), pa.array(out["status"], pa.string()),
-             pa.array(out["height"], pa.int32()), pa.array(out["width"], pa.int32()),
-             pa.array(out["channels"], pa.int32()), pa.array(out["data"], pa.binary())],
-            names=["path", "batch_id", "length", "status", "height", "width", "channels", "data"],
-        )
+        for start in range(0, batch.num_rows, OUTPUT_ROWS):
+            part = batch.slice(start, OUTPUT_ROWS)
+            yield _decode_rows(part.column("path"), part.column("batch_id"),
+                               part.column("content").to_pylist())
 
 
 def decode_photos(files: DataFrame) -> DataFrame:
