@@ -68,9 +68,20 @@ def image_array(height: int, width: int, channels: int, data: bytes) -> np.ndarr
     return arr.reshape(height, width, channels)
 
 
+OUTPUT_ROWS = 1024
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Input batches cut into slices of at most OUTPUT_ROWS rows, bounding output size
+    (flattened floats are four times the bytes of the pixels they come from)."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, OUTPUT_ROWS):
+            yield batch.slice(start, OUTPUT_ROWS)
+
+
 def _image_op(fn: Callable[[np.ndarray], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             hs = batch.column("height").to_pylist()
             ws = batch.column("width").to_pylist()
             cs = batch.column("channels").to_pylist()
@@ -128,7 +139,7 @@ def prepare_images(df: DataFrame, height: int, width: int, mode: str = "RGB",
 def _flatten_op(height: int, width: int, mode: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = height * width * MODES[mode]
-        for batch in batches:
+        for batch in _slices(batches):
             hs = batch.column("height").to_pylist()
             ws = batch.column("width").to_pylist()
             cs = batch.column("channels").to_pylist()
