@@ -63,6 +63,7 @@ class TrainConfig:
     chunk_size: int = 1 << 20
     driver_merge_bytes: int = 256 << 20
     inline_state_bytes: int = 4 << 20
+    fuse_rows: int = 500_000
 
     def __post_init__(self):
         if self.combine not in ("sum", "normalized", "mean"):
@@ -355,6 +356,21 @@ def load_state(spark, state_dir: str):
     }
 
 
+def _fused_groups(rounds, schedule, max_rows: int) -> list[list[int]]:
+    """Consecutive rounds packed into jobs of at most ``max_rows`` rows (at least one round)."""
+    groups, current, rows = [], [], 0
+    for r in rounds:
+        n = schedule[r][1]
+        if current and rows + n > max_rows:
+            groups.append(current)
+            current, rows = [], 0
+        current.append(r)
+        rows += n
+    if current:
+        groups.append(current)
+    return groups
+
+
 class _Inline:
     """A value shipped with the task itself, read like a broadcast variable."""
 
@@ -425,7 +441,8 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
         for epoch in range(start_epoch, cfg.epochs + 1):
             seen = {"loss": 0.0, "correct": 0, "rows": 0}
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
-            for group in ([pending] if fuse and pending else [[r] for r in pending]):
+            for group in (_fused_groups(pending, schedule, cfg.fuse_rows) if fuse
+                          else [[r] for r in pending]):
                 round_started = time.perf_counter()
                 state = (params.astype(np.float32), m.astype(np.float32),
                          v.astype(np.float32), t)

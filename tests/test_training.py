@@ -29,9 +29,11 @@ def examples(spark, n=260, seed=0):
     return spark.createDataFrame(rows, "id string, label int, features array<float>")
 
 
-def test_one_worker_window_one_is_sequential_adam(spark):
+@pytest.mark.parametrize("fuse_rows", [500_000, 120])
+def test_one_worker_window_one_is_sequential_adam(spark, fuse_rows):
     df = examples(spark)
-    cfg = training.TrainConfig(num_workers=1, window=1, batch_size=50, epochs=2, scale=250.0)
+    cfg = training.TrainConfig(num_workers=1, window=1, batch_size=50, epochs=2, scale=250.0,
+                               fuse_rows=fuse_rows)
     result = training.train(df, spec(), cfg, id_col="id")
 
     assigned = sampling.assign_batches(df, "id", 1, 50, 1, cfg.shard_seed, number_col="n") \
