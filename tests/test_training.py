@@ -131,3 +131,18 @@ def test_training_history_loss_falls(spark, data_dir):
                          validation=ex.where("split = 'test'").select("features", "label"))
     assert res.history[-1]["loss"] < res.history[0]["loss"]
     assert res.history[-1]["val_loss"] < res.history[0]["val_loss"]
+
+
+def test_returned_model_rows_reload_and_meet_the_law(spark, data_dir):
+    from pixelframe.operators.layers import load_network, predict
+    from pixelframe.plans import ingest, train
+    rows = train.train_classifier(spark, data_dir)
+    assert rows.count() == 5
+    model_id = rows.first()["model_id"]
+    net = load_network(rows.withColumn("model_name", F.lit("trained")), model_id)
+    ex = ingest.line_examples(spark, data_dir)
+    assert ex.where("split = 'train'").count() >= 1000
+    test = ex.where("split = 'test'").select("features", "label")
+    scored = predict(test, net, "features", scale=250.0, keep=["label"])
+    acc = scored.selectExpr("avg(cast(prediction_index = label as double))").first()[0]
+    assert acc >= 0.9
