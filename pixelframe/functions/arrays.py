@@ -80,6 +80,12 @@ def densify(col: Column | str, vector: bool = False) -> Column:
     return _col(col).cast("array<double>")
 
 
+def to_vector(col: Column | str) -> Column:
+    """A dense MLlib vector from a numeric array, for MLlib stages that need ``VectorUDT``."""
+    from pyspark.ml.functions import array_to_vector
+    return array_to_vector(_col(col).cast("array<double>"))
+
+
 def count_nonzero(col: Column | str) -> Column:
     return F.size(F.filter(_col(col), lambda x: x != 0)).cast("int")
 

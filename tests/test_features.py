@@ -103,6 +103,8 @@ def test_densify_sparse_vectors(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(Vectors.sparse(4, [1], [2.0]),)], ["v"])
     assert df.select(arrays.densify("v", vector=True).alias("d")).first()["d"] == [0, 2.0, 0, 0]
+    back = df.select(arrays.to_vector(arrays.densify("v", vector=True)).alias("w")).first()["w"]
+    assert list(back) == [0, 2.0, 0, 0]
 
 
 def test_line_parsing_plans_use_no_python(spark, data_dir):
