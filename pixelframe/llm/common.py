@@ -82,22 +82,27 @@ class WordHasher:
                 np.cumprod(np.r_[np.uint64(1), np.full(size - 1, f, np.uint64)], dtype=np.uint64)
                 for f in (_FACTOR, inverse))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(word hashes, offsets): text i owns hashes[offsets[i]:offsets[i + 1]]."""
+    def spans(self, texts: pa.Array):
+        """(bytes, text bounds, word starts, word ends) of the texts laid end to end."""
         lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
         bounds = np.r_[0, np.cumsum(lengths)]
         raw = np.frombuffer("".join(x or "" for x in texts.to_pylist()).encode(), np.uint8)
-        if not len(raw):
-            return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-        self._grow(len(raw) + 1)
         word = ~self.space[raw]
-        before = np.r_[False, word[:-1]]
+        before, after = np.r_[False, word[:-1]][:len(raw)], np.r_[word[1:], False][:len(raw)]
         before[bounds[:-1][lengths > 0]] = False
-        starts = np.flatnonzero(word & ~before)
-        after = np.r_[word[1:], False]
         after[bounds[1:][lengths > 0] - 1] = False
-        ends = np.flatnonzero(word & ~after) + 1
-        sums = np.r_[np.uint64(0), np.cumsum(self.values[raw] * self.powers[:len(raw)],
-                                             dtype=np.uint64)]
-        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts])
-        return hashes, np.searchsorted(starts, bounds)
+        return raw, bounds, np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
+
+    def hashes(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix(self.run_sums(self.values[raw], starts, ends))
+
+    def run_sums(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of values[start:end] for each pair, whatever its place in ``values``."""
+        self._grow(len(values) + 1)
+        sums = np.r_[np.uint64(0), np.cumsum(values * self.powers[:len(values)], dtype=np.uint64)]
+        return (sums[ends] - sums[starts]) * self.inverses[starts]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(word hashes, offsets): text i owns hashes[offsets[i]:offsets[i + 1]]."""
+        raw, bounds, starts, ends = self.spans(texts)
+        return self.hashes(raw, starts, ends), np.searchsorted(starts, bounds)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, near_duplicates
+from . import decontamination, mixing, near_duplicates, quality, repeated_lines
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, on four-word shingles."""
     return near_duplicates.near_duplicates(
         _table(spark, folder, "documents"), width=4, percent=80).drop("text_key")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of each document, learnt from three quarters of the labelled ids."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2,
+                          F.lit(False))
+    model = quality.fit_rules(docs, labels.where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages of 50 words or more that occur earlier in the corpus."""
+    return repeated_lines.without_repeated_passages(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes of each document, by its source's target."""
+    return mixing.mix_sources(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
