@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, mixing, near_duplicates, quality, repeated_lines
+from . import (
+    decontamination, fingerprints, mixing, near_duplicates, page_text, quality, repeated_lines,
+    surrogates, url_filter, web_archive,
+)
+from .common import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +52,68 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document, by its source's target."""
     return mixing.mix_sources(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document, of an edited copy, and their likeness.
+
+    The edited copy ends, for its last quarter, with the beginning of the next document.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce(
+        "text", F.lit("")).alias("text"))
+    cut = F.floor(F.length("text") / 4)
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.coalesce(
+        F.substring("next_text", F.lit(1), cut), F.lit("")))
+    rows = fingerprints.with_next(docs).select(
+        "doc_id", F.xxhash64("text").alias("key"), F.length("text").cast("bigint").alias("n_chars"),
+        "next_id", F.xxhash64("next_text").alias("next_key"), "text", edited.alias("edited"))
+    both = rows.select("doc_id", "key", "n_chars", "next_id", "next_key", F.inline(F.array(
+        F.struct(F.lit("").alias("edited_sha256"), F.col("text").alias("body")),
+        F.struct(F.sha2("edited", 256).alias("edited_sha256"), F.col("edited").alias("body")))))
+    found = written(fingerprints.fingerprints(both, "body", "sums"), "fingerprints")
+    own = found.where("edited_sha256 = ''").groupBy("doc_id", "key").agg(
+        F.first("sums").alias("own"))
+    after = own.select(F.col("doc_id").alias("id"), F.col("key").alias("of"),
+                       F.col("own").alias("next"))
+    own = own.select(F.col("doc_id").alias("own_id"), F.col("key").alias("own_key"), "own")
+    joined = found.where("edited_sha256 <> ''").join(
+        own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("key") == F.col("own_key"))).join(
+        after, (F.col("next_id") == F.col("id")) & (F.col("next_key") == F.col("of")), "left")
+    return joined.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias(
+            "fingerprint"), fingerprints.as_text(F.col("sums")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("sums")).alias("near_edited"),
+        F.coalesce(fingerprints.likeness(F.col("own"), F.col("next")), F.lit(0.0)).alias(
+            "near_next"))
+
+
+def private_data_surrogates(spark: SparkSession, folder: str,
+                            key: str = "corpus") -> DataFrame:
+    """The documents with personal data and secrets replaced by surrogates."""
+    return surrogates.with_surrogates(_table(spark, folder, "documents"), key)
+
+
+#: The longest rule that fits a url decides.
+URL_RULES = [
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the crawl may keep, by rule or by the standing of their host."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.extract_main_text(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of web archives written from the pages, as read back."""
+    return web_archive.archive_round_trip(_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
