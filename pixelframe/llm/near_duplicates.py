@@ -8,16 +8,17 @@ their likeness; pairs not clearly below the threshold are settled on their full
 
 Documents with equal sets form one class first, so copies never meet pair by pair. Within a
 band each class meets only a few leaders; links join most of a group at once, and just the
-classes outside their band's main component are then compared with the others in the band. No
-candidate is dropped. With 32 bands of four, a pair of likeness 0.8 shares no band about once
+classes outside their band's main component are then compared with the others in the band: in a
+crowded band block by block, where only links leave a task, not pairs. No candidate is dropped. With 32 bands of four, a pair of likeness 0.8 shares no band about once
 in 20 million times.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -26,7 +27,10 @@ from .components import connected_components
 
 BUCKETS, MANTISSA = 128, 10
 LEADERS = 4
-MARGIN = 0.25
+#: Six standard errors of a likeness estimated from 128 registers.
+MARGIN = 0.21
+#: Members of a band up to which it lists its pairs, and from which it compares blocks of as many.
+PAIRED, BLOCK = 32, 500
 #: Two unequal registers agree by chance about this often.
 CHANCE = 2.0 ** -MANTISSA / 3
 
@@ -142,15 +146,19 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
     near = written(with_sides(classes, "bands", pairs).mapInArrow(
         _alike(percent / 100), "a bigint, b bigint"), "pairs")
-    needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
-        classes.select("id", F.col("doc_id").alias("least_id"), F.col("text_key").alias("key")),
-        "id")
+    sets = _shingles(near.select(F.explode(F.array("a", "b")).alias("id")), classes, docs, width)
+    return written(with_sides(sets, "shingles", near).mapInArrow(
+        _confirmed(percent), "a bigint, b bigint"), "links")
+
+
+def _shingles(ids: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of the classes in ``ids``, from the text of one of their documents."""
+    needed = ids.select("id").distinct().join(classes.select(
+        "id", F.col("doc_id").alias("least_id"), F.col("text_key").alias("key")), "id")
     texts = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("least_id"))
                       & (F.col("text_key") == F.col("key"))).select("id", "text")
     sets = written(texts.mapInArrow(_sets(width), "id bigint, shingles binary"), "sets")
-    sets = sets.dropDuplicates(["id"]) if _repeats(sets) else sets
-    return written(with_sides(sets, "shingles", near).mapInArrow(
-        _confirmed(percent), "a bigint, b bigint"), "links")
+    return sets.dropDuplicates(["id"]) if _repeats(sets) else sets
 
 
 def _repeats(sets: DataFrame) -> bool:
@@ -167,28 +175,99 @@ def _leader_pairs(shared: DataFrame) -> DataFrame:
                                F.greatest("id", "leader").alias("b")).distinct()
 
 
-def _open_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a band but no component yet.
+def _open_bands(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, id, component, main, n, n_rest) of the bands that hold several components.
 
-    A band's main component is its largest, so the pairs are those of the classes left over.
+    A band's main component is its largest; ``n_rest`` counts the classes outside it.
     """
     found = connected_components(links)
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
-    placed = shared.join(found.join(sizes, "component").withColumnRenamed("node", "id"), "id",
-                         "left").select(
+    placed = written(shared.join(found.join(sizes, "component").withColumnRenamed(
+        "node", "id"), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("size"))
+        F.coalesce("size", F.lit(1)).alias("size")), "placed")
     split = placed.groupBy("band").agg(
-        F.max_by("component", F.col("size") * 1.0 + F.col("component") * 2.0 ** -64).alias("main"),
-        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = written(placed.join(split.select("band", "main"), "band"), "open")
-    rest = placed.where("component <> main").select(
+        F.max_by("component", "size").alias("main"), F.min("component").alias("lo"),
+        F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi")
+    placed = placed.join(split.select("band", "main", "n"), "band").drop("size")
+    rest = placed.where("component <> main").groupBy("band").agg(F.count("*").alias("n_rest"))
+    return written(placed.join(rest, "band"), "open")
+
+
+def _open_pairs(bands_: DataFrame) -> DataFrame:
+    """Pairs of different components that share a band."""
+    rest = bands_.where("component <> main").select(
         "band", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    return rest.join(placed, "band").where(
+    return rest.join(bands_, "band").where(
         "component <> of_x and (component = main or id < x)").select(
         F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
 
 
+def _maybe_linked(threshold: float):
+    """The rows of a block with a partner of another component that may reach the threshold."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sketch = np.stack(rows["bands"].to_numpy()).view(np.uint16)
+        rest, of = rows["rest"].to_numpy(), rows["component"].to_numpy()
+        keep = np.zeros(len(rows), bool)
+        others = np.flatnonzero(~rest)
+        for i in np.flatnonzero(rest):
+            near = ((sketch[others] == sketch[i]).mean(axis=1) >= threshold - MARGIN) & (
+                of[others] != of[i])
+            keep[others[near]] = True
+            keep[i] = near.any()
+        return rows.loc[keep, ["band", "i", "j", "id", "component", "rest"]]
+    return run
+
+
+def _block_links(percent: int):
+    """Links of a block's classes outside the main component, one to each other component."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        rest = rows["rest"].to_numpy()
+        others, loose = rows[~rest], rows[rest]
+        sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
+        if sets:
+            sizes = np.array([len(x) for x in sets])
+            owner, every = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            ids, of = others["id"].to_numpy(), others["component"].to_numpy()
+            for x, own, raw in zip(loose["id"], loose["component"], loose["shingles"]):
+                mine = np.frombuffer(raw, np.uint64)
+                at = np.minimum(np.searchsorted(mine, every), len(mine) - 1)
+                both = np.bincount(owner[mine[at] == every], minlength=len(sets))
+                linked = np.flatnonzero(
+                    (100 * both >= percent * (sizes + len(mine) - both)) & (of != own))
+                linked = linked[np.unique(of[linked], return_index=True)[1]]
+                found += [(min(x, y), max(x, y)) for y in ids[linked].tolist()]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return run
+
+
+def _links_by_block(bands_: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
+                    percent: int) -> DataFrame:
+    """The links that join different components within crowded bands."""
+    def blocks(n: str) -> Column:
+        return F.ceil(F.col(n) / BLOCK)
+
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks(n))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), blocks(n) - 1))
+
+    keys = ["band", "id", "component"]
+    rows = bands_.select(*keys, F.lit(False).alias("rest"), block("n").alias("i"),
+                         every("n_rest").alias("j")).unionByName(
+        bands_.where("component <> main").select(
+            *keys, F.lit(True).alias("rest"), every("n").alias("i"), block("n_rest").alias("j")))
+    near = written(rows.join(classes.select("id", "bands"), "id").groupBy(
+        "band", "i", "j").applyInPandas(
+        _maybe_linked(percent / 100),
+        "band bigint, i bigint, j bigint, id bigint, component bigint, rest boolean"), "blocks")
+    sets = _shingles(near, classes, docs, width)
+    return written(near.join(sets, "id").groupBy("band", "i", "j").applyInPandas(
+        _block_links(percent), "a bigint, b bigint").distinct(), "links")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept, text_key) of every row of ``docs(doc_id, text)``.
 
@@ -215,8 +294,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = written(members.join(crowded, "band"), "bands")
     tested = written(_leader_pairs(shared), "candidates")
     links = _links(tested, classes, docs, width, percent)
-    rest = written(_open_pairs(shared, links).join(tested, ["a", "b"], "left_anti"), "candidates")
-    links = links.unionByName(_links(rest, classes, docs, width, percent))
+    open_bands = _open_bands(shared, links)
+    rest = written(_open_pairs(open_bands.where(F.col("n") <= PAIRED)).join(
+        tested, ["a", "b"], "left_anti"), "candidates")
+    links = links.unionByName(_links(rest, classes, docs, width, percent)).unionByName(
+        _links_by_block(open_bands.where(F.col("n") > PAIRED), classes, docs, width, percent))
 
     found = connected_components(links).join(
         classes.select(F.col("id").alias("node"), "set_key", "doc_id"), "node")
