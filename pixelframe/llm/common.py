@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BYTES_PER_SLICE = 2 << 20
+BYTES_PER_SLICE = 512 << 10
 
 _FACTOR = 0x9E3779B97F4A7C15
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .common import written
 
 #: Labelled documents that a fit reads at most, give or take chance.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -71,7 +71,7 @@ def _paths(node, names: list[str], held: tuple[str, ...] = ()):
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
-              sample_rows: int = SAMPLE_ROWS, trees: int = 20, depth: int = 3,
+              sample_rows: int = SAMPLE_ROWS, trees: int = 12, depth: int = 3,
               penalty: float = 0.002) -> RuleModel:
     """Fit on documents with a 0/1 ``labels.label``.
 
@@ -101,7 +101,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
     held = table.select("__label", F.array(*[F.expr(r).cast("double") for r in rules]).alias("r"))
     held = held.select("__label", array_to_vector("r").alias("x")).cache()
     model = LogisticRegression(featuresCol="x", labelCol="__label", regParam=penalty,
-                               elasticNetParam=1.0, maxIter=60, standardization=False).fit(held)
+                               elasticNetParam=1.0, maxIter=25, standardization=False).fit(held)
     held.unpersist()
     weights = {r: float(w) for r, w in zip(rules, model.coefficients) if w}
     return RuleModel(float(model.intercept), weights)

@@ -114,10 +114,9 @@ def _without_spans(columns: list[str]):
             spans = batch.column("spans")
             rows = np.flatnonzero(spans.is_valid())
             if len(rows):
-                texts = batch.column("text").to_pylist()
-                for i in rows.tolist():
-                    texts[i] = _cut(texts[i], spans[i].as_py())
-                new = pa.array(texts, batch.schema.field("text").type)
+                old = batch.column("text")
+                cut = [_cut(old[i].as_py(), spans[i].as_py()) for i in rows.tolist()]
+                new = pc.replace_with_mask(old, spans.is_valid(), pa.array(cut, old.type))
                 batch = batch.set_column(batch.schema.get_field_index("text"), "text", new)
                 if "n_chars" in columns:
                     at = batch.schema.get_field_index("n_chars")
