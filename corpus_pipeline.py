@@ -18,7 +18,7 @@ GOOD = 0.7
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules, fitted on ``labels``, score under 0.7."""
     model = quality.fit_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return model.score(docs, "__score").where(F.col("__score") >= GOOD).drop("__score")
+    return docs.where(model.score(F.col("text")) >= GOOD)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,9 +38,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2,
                           F.lit(False))
     model = quality.fit_rules(docs, labels.where(~held_out))
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias(
+        "score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:

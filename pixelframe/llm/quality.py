@@ -9,14 +9,14 @@ The rest become one Spark column expression, so scoring is a single pass without
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import written
+from .common import let, written
 
 #: Labelled documents that a fit reads at most, give or take chance.
 SAMPLE_ROWS = 10_000
@@ -43,31 +43,44 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
+#: A rule holds if each (statistic, whether above, bound) does.
+Rule = tuple[tuple[str, bool, float], ...]
+
+
+def _holds(rule: Rule, stats: Column) -> Column:
+    tests = [stats[name] > bound if above else stats[name] <= bound for name, above, bound in rule]
+    return reduce(lambda a, b: a & b, tests)
+
+
 @dataclass(frozen=True)
 class RuleModel:
-    """Weighted rules; each is a SQL condition over the names of ``text_statistics``."""
+    """Weighted rules over the statistics of ``text_statistics``."""
 
     intercept: float
-    weights: dict[str, float]
+    weights: dict[Rule, float]
+
+    def score(self, text: Column) -> Column:
+        """The probability, 0 to 1, that a document with this text is good.
+
+        The statistics are bound once, so a filter on the score does not repeat them per rule.
+        """
+        def total(stats: Column) -> Column:
+            return sum((F.when(_holds(rule, stats), F.lit(weight)).otherwise(F.lit(0.0))
+                        for rule, weight in self.weights.items()), F.lit(self.intercept))
 
-    def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """``docs`` with the probability, 0 to 1, that a document is good."""
-        stats = {f"__{k}": v for k, v in text_statistics(F.col("text")).items()}
-        total = F.lit(float(self.intercept))
-        for rule, weight in self.weights.items():
-            total = total + F.when(F.expr(rule), F.lit(float(weight))).otherwise(F.lit(0.0))
-        return docs.withColumns(stats).withColumn(name, 1 / (1 + F.exp(-total))).drop(*stats)
+        stats = F.struct(*[v.alias(k) for k, v in text_statistics(text).items()])
+        return 1 / (1 + F.exp(-let(stats, total)))
 
 
-def _paths(node, names: list[str], held: tuple[str, ...] = ()):
-    """Every conjunction from below a tree's root, as SQL."""
+def _paths(node, names: list[str], held: Rule = ()):
+    """Every conjunction from below a tree's root."""
     if held:
-        yield " and ".join(sorted(held))
+        yield tuple(sorted(held))
     if node.subtreeDepth() > 0:
         split = node.split()
-        name, bound = names[split.featureIndex()], repr(float(split.threshold()))
-        yield from _paths(node.leftChild(), names, (*held, f"__{name} <= {bound}D"))
-        yield from _paths(node.rightChild(), names, (*held, f"__{name} > {bound}D"))
+        name, bound = names[split.featureIndex()], float(split.threshold())
+        yield from _paths(node.leftChild(), names, (*held, (name, False, bound)))
+        yield from _paths(node.rightChild(), names, (*held, (name, True, bound)))
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
@@ -87,19 +100,20 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
     stats = text_statistics(F.col("text"))
     names = list(stats)
     table = written(docs.select("doc_id", "text").join(chosen, "doc_id").select(
-        "__label", *[v.alias(f"__{k}") for k, v in stats.items()]), "labelled")
+        "__label", F.struct(*[v.alias(k) for k, v in stats.items()]).alias("stats")), "labelled")
     n, good = table.agg(F.count("*"), F.sum("__label")).first()
     if not n or good in (0, n):
         rate = good / n if n else 0.5
         return RuleModel({0: -10.0, 1: 10.0}.get(rate, 0.0), {})
     table = table.coalesce(4)
-    described = VectorAssembler(inputCols=[f"__{k}" for k in names], outputCol="x").transform(table)
+    described = table.select("__label", array_to_vector(F.array(
+        *[F.col(f"stats.{k}").cast("double") for k in names])).alias("x"))
     forest = RandomForestClassifier(featuresCol="x", labelCol="__label", numTrees=trees,
                                     maxDepth=depth, seed=17).fit(described)
     rules = sorted({rule for tree in forest.trees
                     for rule in _paths(tree._call_java("rootNode"), names)})
-    held = table.select("__label", F.array(*[F.expr(r).cast("double") for r in rules]).alias("r"))
-    held = held.select("__label", array_to_vector("r").alias("x")).cache()
+    held = table.select("__label", array_to_vector(F.array(*[
+        _holds(r, F.col("stats")).cast("double") for r in rules])).alias("x")).cache()
     model = LogisticRegression(featuresCol="x", labelCol="__label", regParam=penalty,
                                elasticNetParam=1.0, maxIter=25, standardization=False).fit(held)
     held.unpersist()
