@@ -17,7 +17,6 @@ from .ordinal import with_position
 NUM_CLASSES = 9
 DEFAULT_CLASS = 1
 BUCKET_WIDTH = 256
-BROADCAST_RANGES = 64
 
 # The nine half-open listing-position ranges (lo, hi, class) of the landmark photo collection,
 # in order; every other position has class 1.
@@ -105,20 +104,11 @@ def label_by_ranges(df: DataFrame, order_by: list[str], ranges: DataFrame,
                     default: int = DEFAULT_CLASS, position_col: str = "position") -> DataFrame:
     """Label rows by the half-open range of their global position in ``order_by`` order.
 
-    Overlapping ranges are an error. A small range table is broadcast (its size is checked);
-    a large one is joined by position buckets.
+    Overlapping ranges are an error. Rows and ranges meet by position bucket, whatever their
+    number, and Spark picks the join by their size.
     """
     check_ranges(ranges)
     positioned = with_position(df, order_by, name=position_col)
-    n_ranges = ranges.count()
-    if n_ranges <= BROADCAST_RANGES:
-        rng = F.broadcast(ranges.where(F.col("lo") < F.col("hi"))
-                          .select("lo", "hi", F.col("label").alias("__label")))
-        joined = positioned.join(
-            rng, (positioned[position_col] >= rng["lo"]) & (positioned[position_col] < rng["hi"]),
-            "left")
-        return joined.select(*positioned.columns, F.coalesce("__label", F.lit(default))
-                             .cast("int").alias("label"))
     return lookup_ranges(positioned, ranges, position_col, (), default)
 
 

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
-# Offsets tables up to this many rows (partitions plus groups spanning them) are broadcast.
-BROADCAST_OFFSETS = 2_000_000
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -63,10 +61,6 @@ def with_position(df: DataFrame, order_by: Sequence[str | Column],
     cond = F.col("__pid") == F.col("__opid")
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"__o_{g}"))
-    # Without groups the offsets table has one row per partition; with groups its size is
-    # checked before it is broadcast, and a larger one is joined by shuffle instead.
-    if not groups or offsets.count() <= BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     return (
         ranged.join(offsets, on=cond, how="inner")
         .withColumn(name, (F.col("__offset") + F.col("__idx") - F.col("__first")).cast("bigint"))

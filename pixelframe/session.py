@@ -43,9 +43,15 @@ def build_session(app_name: str = "pixelframe", cores: str = "*",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, setting a local one only when unset."""
+    """The shared checkpoint folder; a local session without one gets a temporary folder.
+
+    On a cluster the setting is required, since executors do not share local folders.
+    """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="pixelframe-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc = spark.sparkContext

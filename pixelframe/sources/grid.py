@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .lines import landing_path
+
 NUM_PIXELS = 64
 NUM_CLASSES = 9
 TEST_PREFIX = "incoming/wide/test_"
@@ -20,14 +22,19 @@ def pixel_columns(df: DataFrame, exclude: tuple[str, ...] = ("source", "label"))
 
 
 def read_pixel_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read wide pixel CSV files with a header; types are inferred unless a schema is given.
+    """Read wide pixel CSV files with a header; every column is an int unless a schema is given.
 
-    The file path becomes the ``source`` column, as in the stored wide table.
+    Names come from the header, and a field that is no whole number becomes null, so that the row can
+    be quarantined. The path from the ``incoming`` folder on becomes the ``source`` column.
     """
     reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df.select(F.col("_metadata.file_path").alias("source"), *df.columns)
+    if schema is not None:
+        df = reader.schema(schema).csv(path)
+        return df.select(landing_path().alias("source"), *df.columns)
+    names = reader.csv(path).columns
+    df = reader.schema(", ".join(f"`{c}` double" for c in names)).csv(path)
+    whole = [F.when(F.col(c) == F.floor(c), F.col(c)).try_cast("int").alias(c) for c in names]
+    return df.select(landing_path().alias("source"), *whole)
 
 
 def _label_ok(label: Column) -> Column:

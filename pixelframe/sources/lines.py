@@ -35,13 +35,18 @@ def _field_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1
 
 
+def landing_path() -> Column:
+    """A file's path from its ``incoming`` folder on, which tells training from test files."""
+    return F.regexp_replace(F.col("_metadata.file_path"), r"^.*/(?=incoming/)", "")
+
+
 def read_lines(spark, path: str) -> DataFrame:
     """Raw lines of the CSV files under ``path``, one row per line with its file path.
 
     This is the shape the stored ``pixel_lines`` table has, so every line job runs on either.
     """
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("source"), "value")
+        landing_path().alias("source"), "value")
 
 
 def read_labeled_lines(spark, path: str) -> DataFrame:

@@ -27,6 +27,20 @@ def test_wide_csv_reader_matches_stored_table(spark, data_dir, tmp_path):
     assert got == want
 
 
+def test_files_keep_their_split_and_bad_fields_are_quarantined(spark, tmp_path):
+    # Made-up files: one test row of each layout, and one wide row with a field that is no number.
+    (tmp_path / "incoming" / "test").mkdir(parents=True)
+    (tmp_path / "incoming" / "wide").mkdir()
+    header, row = ",".join(["label", *(f"p{i}" for i in range(64))]), ",".join(["3"] + ["7"] * 64)
+    (tmp_path / "incoming" / "test" / "a.csv").write_text(f"{header}\n{row}\n")
+    (tmp_path / "incoming" / "wide" / "test_0.csv").write_text(f"{header}\n{row}\n{row[:-1]}NA\n")
+    by_line = lines.read_labeled_lines(spark, str(tmp_path / "incoming" / "test"))
+    assert [r.split for r in by_line.collect()] == ["test"]
+    wide = grid.read_pixel_csv(spark, str(tmp_path / "incoming" / "wide"))
+    assert [r.split for r in grid.grid_examples(wide).collect()] == ["test"]
+    assert [r.reason for r in grid.grid_quarantine(wide).collect()] == ["pixel"]
+
+
 def test_text_line_reader_gives_the_same_examples(spark, data_dir, tmp_path):
     stored = pq.read_table(os.path.join(data_dir, "pixel_lines.parquet")).to_pandas()
     folder = tmp_path / "incoming" / "train"
@@ -37,7 +51,7 @@ def test_text_line_reader_gives_the_same_examples(spark, data_dir, tmp_path):
     read = lines.read_labeled_lines(spark, str(folder))
     from_table = lines.line_examples(spark.createDataFrame(part[["source", "value"]]))
     assert read.count() == from_table.count()
-    cols = ["example_key", "label", "category", "features"]
+    cols = ["split", "example_key", "label", "category", "features"]
     assert read.select(cols).exceptAll(from_table.select(cols)).count() == 0
 
 
