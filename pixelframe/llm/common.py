@@ -41,6 +41,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows.join(groups, keys)``, where ``groups.n`` counts the rows of each group.
+
+    Groups of more than a thousandth of all rows, at most 1,000 of them, are broadcast, so that
+    their rows stay spread instead of meeting in one task. Pass written tables: both are read
+    twice.
+    """
+    large = F.col("n") > rows.count() / 1000
+    few = groups.where(large)
+    others = rows.join(F.broadcast(few.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(few), keys).unionByName(
+        others.join(groups.where(~large), keys))
+
+
 def slices(texts: pa.Array, limit: int = BYTES_PER_SLICE):
     """(start, stop) row ranges of at most ``limit`` bytes each, or of one longer text."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .common import WordHasher, mix, slices, written
+from .common import WordHasher, join_groups, mix, slices, written
 
 _SALT = np.uint64(0xA24BAED4963EE407)
 _LAST = np.zeros(256, bool)
@@ -71,12 +71,14 @@ def _fingerprints(min_words: int):
         for batch in batches:
             for start, stop in slices(batch.column("text")):
                 _, (of, prints) = _windows(batch.column("text")[start:stop], min_words, hasher)
-                of = of + start
+                _, once, times = np.unique(_tagged(of, prints), return_index=True,
+                                           return_counts=True)
+                of, prints = of[once] + start, prints[once]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(of)),
                      batch.column("text_key").take(pa.array(of)),
-                     pa.array(prints.view(np.int64))],
-                    ["doc_id", "text_key", "print"])
+                     pa.array(prints.view(np.int64)), pa.array(times, pa.int64())],
+                    ["doc_id", "text_key", "print", "times"])
     return run
 
 
@@ -139,9 +141,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     docs = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias(
         "text_key"))
     prints = written(docs.mapInArrow(_fingerprints(min_words), "doc_id bigint, text_key bigint, "
-                                     "print bigint"), "line-prints")
-    repeated = prints.groupBy("print").count().where("count > 1").select("print")
-    marked = prints.join(repeated, "print").groupBy(
+                                     "print bigint, times bigint"), "line-prints")
+    repeated = written(prints.groupBy("print").agg(
+        F.count("*").alias("n"), F.sum("times").alias("uses")).where("uses > 1").select(
+        "print", "n"), "line-repeats")
+    marked = join_groups(prints, repeated, ["print"]).groupBy(
         F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set("print").alias("prints"))
     suspects = docs.join(written(marked, "line-marks"), F.col("doc_id").eqNullSafe(F.col("id"))
@@ -150,11 +154,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         _candidates(min_words), "doc_id bigint, text_key bigint, from bigint, to bigint, "
                                 "word bigint, end bigint, key bigint, key2 bigint"), "line-runs")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "word", "end")
-    first = windows.groupBy("key", "key2").agg(
-        F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = written(windows.groupBy("key", "key2").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "line-firsts")
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (
         F.col("text_key") == F.col("first.text_key"))
-    later = windows.join(first, ["key", "key2"]).where(
+    later = join_groups(windows, first, ["key", "key2"]).where(
         ~same | (F.col("word") >= F.col("first.end")))
     return later.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("from", "to")).alias("spans"))

@@ -11,6 +11,7 @@ from pixelframe.llm import (
     decontamination, fingerprints, mixing, near_duplicates, page_text, quality, repeated_lines,
     surrogates, url_filter, web_archive,
 )
+from pixelframe.llm.common import join_groups
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS[:120])
@@ -59,6 +60,15 @@ def test_repeated_passages(docs, empty):
     assert repeated_lines.without_repeated_passages(empty).count() == 0
 
 
+def test_large_and_small_groups_join_alike(spark):
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(
+        F.floor(F.col("id") / 4)).alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 2")
+    joined, plain = join_groups(rows, groups, ["key"]), rows.join(groups, "key")
+    assert sorted(joined.collect()) == sorted(plain.collect())
+    assert joined.where("key = -1").count() == 1667 and joined.count() > 1667
+
+
 def test_repeated_passage_inside_other_text(spark):
     # Made up: both texts share a passage of 60 words between sentences of their own.
     shared = " ".join(WORDS[:30]) + ". " + " ".join(WORDS[30:60]) + "."
