@@ -4,12 +4,12 @@ The scheme is accumulated gradient normalisation made synchronous, so runs are r
 and safe under task retries:
 
 1. Every training row gets a worker ``shard``, a mini-batch and a communication ``round``
-   (``sampling.assign_batches``). The table is partitioned one shard per task, sorted by round,
-   checkpointed into the shared checkpoint folder and persisted, so every round reads only
-   its own rows and a lost executor recomputes from the checkpoint, not from the source.
+   (``sampling.assign_batches``). The table is partitioned by round, so no partition grows with
+   a worker's share of the data, and persisted above a checkpoint in the shared folder, so a
+   lost executor recomputes from there, not from the source.
 2. Each round is one Spark job. The weights and Adam state are broadcast; every shard runs
    up to ``window`` local Adam steps on its mini-batches of that round
-   (grouped ``applyInArrow``: no shuffle, the table is already partitioned by shard)
+   (grouped ``applyInArrow``; only the round's own rows are shuffled, one shard per task)
    and emits its weight change, moments and loss in fixed-size chunks.
 3. Shard results are merged in shard order. When all of them together are small (checked
    against ``driver_merge_bytes``) the driver merges them; otherwise chunks are merged on the
@@ -35,6 +35,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -300,12 +301,11 @@ def shard_slots(spark, num_workers: int) -> dict[int, int] | None:
 
 def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
                            features_col: str = "features", label_col: str = "label") -> DataFrame:
-    """Shard, batch and round every row, cut lineage, then partition by shard and persist.
+    """Shard, batch and round every row, cut lineage, then partition by round and persist.
 
     The checkpoint (in the shared checkpoint folder) holds the ranked rows; the persisted
-    table above it is hash-partitioned so that each shard has its own partition, and sorted
-    by round, so each round's grouped step needs no shuffle and a lost cache block is
-    rebuilt from the checkpoint. The grouping column is ``slot``.
+    table above it is range-partitioned and sorted by round, so a round finds its rows in one
+    place. ``slot`` is the column that sends each shard to a task of its own.
     """
     spark = examples.sparkSession
     assigned = assign_batches(
@@ -321,38 +321,46 @@ def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
         saved = saved.withColumn("slot", lookup[F.col("shard")].cast("bigint"))
     else:
         saved = saved.withColumn("slot", F.col("shard").cast("bigint"))
-    table = (saved.repartition(cfg.num_workers, "slot")
-             .sortWithinPartitions("slot", "round", "batch", "seq")
+    table = (saved.repartitionByRange("round")
+             .sortWithinPartitions("round", "slot", "batch", "seq")
              .persist(StorageLevel.MEMORY_AND_DISK))
     table.count()
     return table
 
 
-def _save_state(spark, state_dir: str, epoch: int, rnd: int, t: int, params, m, v, log, history):
+_STATE_SCHEMA = ("epoch int, round bigint, t bigint, params binary, m binary, v binary, "
+                 "log string, history string, seen string")
+
+
+def _save_state(spark, state_dir: str, epoch: int, rnd: int, t: int, params, m, v, log, history,
+                seen):
+    """Add a state; ``log`` and ``history`` hold what is new since the one before."""
     row = (int(epoch), int(rnd), int(t), params.astype(np.float64).tobytes(),
            m.astype(np.float64).tobytes(), v.astype(np.float64).tobytes(),
-           json.dumps(log), json.dumps(history))
-    spark.createDataFrame(
-        [row], "epoch int, round bigint, t bigint, params binary, m binary, v binary, "
-               "log string, history string").write.mode("append").parquet(state_dir)
+           json.dumps(log), json.dumps(history), json.dumps(seen))
+    spark.createDataFrame([row], _STATE_SCHEMA).write.mode("append").parquet(state_dir)
 
 
 def load_state(spark, state_dir: str):
     """The last saved (epoch, round) state of a run, or None when nothing was saved."""
     try:
-        df = spark.read.parquet(state_dir)
-    except Exception:
+        df = spark.read.schema(_STATE_SCHEMA).parquet(state_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    rows = df.orderBy(F.col("epoch").desc(), F.col("round").desc()).limit(1).collect()
-    if not rows:
+    r = df.orderBy(F.col("epoch").desc(), F.col("round").desc()).first()
+    if r is None:
         return None
-    r = rows[0]
+    parts = df.select("epoch", "round", "log", "history").orderBy("epoch", "round").collect()
     return {
         "epoch": r["epoch"], "round": r["round"], "t": r["t"],
         "params": np.frombuffer(r["params"], np.float64).copy(),
         "m": np.frombuffer(r["m"], np.float64).copy(),
         "v": np.frombuffer(r["v"], np.float64).copy(),
-        "log": json.loads(r["log"]), "history": json.loads(r["history"]),
+        "log": [x for part in parts for x in json.loads(part["log"])],
+        "history": [x for part in parts for x in json.loads(part["history"])],
+        "seen": json.loads(r["seen"]),
     }
 
 
@@ -423,6 +431,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
         log: list[dict] = []
         history: list[dict] = []
         start_epoch, start_round = 1, 0
+        nothing = resumed = {"loss": 0.0, "correct": 0, "rows": 0}
         if state_dir is not None:
             saved = load_state(spark, state_dir)
             if saved is not None:
@@ -431,6 +440,9 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                 start_epoch, start_round = saved["epoch"], saved["round"] + 1
                 if start_round > max(schedule):
                     start_epoch, start_round = start_epoch + 1, 0
+                else:
+                    resumed = saved["seen"]
+        logged, told = len(log), len(history)
         rounds = sorted(schedule)
         on_driver = cfg.num_workers * len(params) * 12 <= cfg.driver_merge_bytes
         # With one shard and the 'sum' or 'mean' rule the merge is the identity, so a whole
@@ -439,7 +451,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                 and not (state_dir is not None and cfg.checkpoint_every))
         done = 0
         for epoch in range(start_epoch, cfg.epochs + 1):
-            seen = {"loss": 0.0, "correct": 0, "rows": 0}
+            seen = dict(resumed if epoch == start_epoch else nothing)
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
             for group in (_fused_groups(pending, schedule, cfg.fuse_rows) if fuse
                           else [[r] for r in pending]):
@@ -451,7 +463,8 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                     else sc.broadcast(state)
                 where = (F.col("round") == group[0]) if len(group) == 1 else \
                     F.col("round").between(group[0], group[-1])
-                per_shard = table.where(where).groupBy("slot").applyInArrow(
+                per_shard = table.where(where).repartition(
+                    cfg.num_workers, "slot").groupBy("slot").applyInArrow(
                     _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA)
                 if on_driver or fuse:
                     collected = per_shard.collect()
@@ -487,7 +500,9 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                                                   train_eval, features_col, label_col, cfg))
                 if state_dir is not None and cfg.checkpoint_every and (
                         done % cfg.checkpoint_every == 0 or last_round):
-                    _save_state(spark, state_dir, epoch, group[-1], t, params, m, v, log, history)
+                    _save_state(spark, state_dir, epoch, group[-1], t, params, m, v, log[logged:],
+                                history[told:], seen)
+                    logged, told = len(log), len(history)
                 if stop_after_rounds is not None and done >= stop_after_rounds:
                     raise StopTraining(f"stopped after {done} rounds")
             start_round = 0

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources import grid, lines, photos, sinks
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 
 def pixel_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "pixel_lines").select("source", "value"))
+    return read_table(spark, base_dir, "pixel_lines").select("source", "value")
 
 
 def pixel_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def photo_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def photo_contents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The files with their bytes, spread for decoding (only the columns decoding needs)."""
-    return spread(photo_files(spark, base_dir).select("path", "batch_id", "content"))
+    """The files with their bytes (only the columns decoding needs)."""
+    return photo_files(spark, base_dir).select("path", "batch_id", "content")
 
 
 def line_examples(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,6 +103,11 @@ def apply_layers_softmax(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.transform(softmax("logits"), lambda x: x.cast("float")).alias("scores"))
 
 
+def _line_test_examples(spark, base_dir):
+    return ingest.line_examples(spark, base_dir).where(F.col("split") == "test").select(
+        "example_key", "label", "features")
+
+
 def predict_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model 11's class scores and predicted class for every valid line example."""
     net = stored_network(spark, base_dir, PIXEL_MODEL)
@@ -114,8 +119,9 @@ def predict_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of model 11 on the test line examples."""
-    scored = predict_scores(spark, base_dir).where(F.col("split") == "test")
-    return metrics.accuracy(scored)
+    net = stored_network(spark, base_dir, PIXEL_MODEL)
+    return metrics.accuracy(layers.predict(
+        _line_test_examples(spark, base_dir), net, "features", scale=PIXEL_SCALE, keep=["label"]))
 
 
 def _grid_test_scored(spark, base_dir):
@@ -146,9 +152,10 @@ def cross_entropy_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 100 test line examples by example_key, beside model 11's prediction."""
-    scored = predict_scores(spark, base_dir).where(F.col("split") == "test") \
-        .select("example_key", "label", "prediction_index")
-    return sampling.preview(scored, ["example_key"], 100).select(
+    net = stored_network(spark, base_dir, PIXEL_MODEL)
+    first = sampling.preview(_line_test_examples(spark, base_dir), ["example_key"], 100)
+    return layers.predict(first, net, "features", scale=PIXEL_SCALE,
+                          keep=["rank", "example_key", "label"]).select(
         "rank", "example_key", "label", "prediction_index")
 
 

@@ -105,7 +105,7 @@ def folder_train_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = scoring.stored_network(spark, base_dir, scoring.PHOTO_MODEL)
     train_rows = data.where(F.col("split") == "train")
     val_rows = data.where(F.col("split") == "test").select("features", "label")
-    result = training.train(train_rows, spec, _config(num_workers=1, window=1, scale=BYTE_SCALE),
+    result = training.train(train_rows, spec, _config(window=1, scale=BYTE_SCALE),
                             id_col="path", validation=val_rows)
     return _history_frame(spark, result.history)
 

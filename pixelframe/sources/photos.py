@@ -57,47 +57,42 @@ def read_photo_files(spark: SparkSession, path: str, batch_from_folder: bool = T
     return df.select("path", batch.alias("batch_id"), "modified", "length", "content")
 
 
-OUTPUT_ROWS = 1024
-
-
-def _decode_rows(paths, batch_ids, contents):
-    out = {k: [] for k in ("length", "status", "height", "width", "channels", "data")}
-    for content in contents:
-        content = content or b""
-        out["length"].append(len(content))
-        status, shape, data = "ok", (None, None, None), None
-        if not content:
-            status = "empty"
-        else:
-            try:
-                if content.startswith(JPEG_SIGNATURE):
-                    raise UndecodableImage("JPEG decoding is not available")
-                h, w, c, data = decode_png(content)
-                shape = (h, w, c)
-            except UndecodableImage:
-                status = "undecodable"
-        out["status"].append(status)
-        out["height"].append(shape[0])
-        out["width"].append(shape[1])
-        out["channels"].append(shape[2])
-        out["data"].append(data)
-    return pa.RecordBatch.from_arrays(
-        [paths, batch_ids,
-         pa.array(out["length"], pa.int64()), pa.array(out["status"], pa.string()),
-         pa.array(out["height"], pa.int32()), pa.array(out["width"], pa.int32()),
-         pa.array(out["channels"], pa.int32()), pa.array(out["data"], pa.binary())],
-        names=["path", "batch_id", "length", "status", "height", "width", "channels", "data"],
-    )
+#: Decoded bytes after which a task hands on what it has.
+OUTPUT_BYTES = 32 << 20
+
+
+def _decode(content: bytes | None) -> tuple:
+    """(length, status, height, width, channels, data) of one file."""
+    if not content:
+        return 0, "empty", None, None, None, None
+    try:
+        if content.startswith(JPEG_SIGNATURE):
+            raise UndecodableImage("JPEG decoding is not available")
+        return len(content), "ok", *decode_png(content)
+    except UndecodableImage:
+        return len(content), "undecodable", None, None, None, None
+
+
+_DECODED_TYPES = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Decoded pixels can be several times larger than the compressed files, so output is
-    # yielded in slices of at most OUTPUT_ROWS files to bound the worker's memory.
+    def decoded(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [files.column("path"), files.column("batch_id"),
+             *[pa.array(values, kind) for values, kind in zip(zip(*rows), _DECODED_TYPES)]],
+            names=["path", "batch_id", "length", "status", "height", "width", "channels", "data"])
+
     for batch in batches:
-        for start in range(0, batch.num_rows, OUTPUT_ROWS):
-            part = batch.slice(start, OUTPUT_ROWS)
-            yield _decode_rows(part.column("path"), part.column("batch_id"),
-                               part.column("content").to_pylist())
+        start, rows, size = 0, [], 0
+        for content in batch.column("content"):
+            rows.append(_decode(content.as_py()))
+            size += len(rows[-1][-1] or b"")
+            if size >= OUTPUT_BYTES:
+                yield decoded(batch.slice(start, len(rows)), rows)
+                start, rows, size = start + len(rows), [], 0
+        if rows:
+            yield decoded(batch.slice(start), rows)
 
 
 def decode_photos(files: DataFrame) -> DataFrame:

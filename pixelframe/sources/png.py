@@ -45,54 +45,48 @@ def _chunks(data: bytes):
             return
 
 
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     """Undo the per-scanline filters (none, sub, up, average, Paeth)."""
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prior = np.zeros(stride, dtype=np.uint8)
-    row_len = stride + 1
-    for r in range(height):
-        ftype = raw[r * row_len]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=r * row_len + 1)
-        if ftype == 0:
-            cur = line.copy()
-        elif ftype == 1:
-            cur = (np.cumsum(line.reshape(-1, bpp).astype(np.int64), axis=0) & 0xFF) \
-                .astype(np.uint8).reshape(-1) if stride % bpp == 0 else _sub_slow(line, bpp)
-        elif ftype == 2:
-            cur = line + prior
-        elif ftype in (3, 4):
-            cur = _left_dependent(line, prior, bpp, ftype)
-        else:
-            raise UndecodableImage("unknown filter type")
-        out[r] = cur
-        prior = cur
+    rows = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * bpp)
+    kinds, lines = rows[:, 0], rows[:, 1:].reshape(height, width, bpp)
+    if kinds.max() > 4:
+        raise UndecodableImage("unknown filter type")
+    if kinds.max() > 2:
+        return _unfilter_diagonals(kinds, lines)
+    out = np.empty_like(lines)
+    prior = np.zeros((width, bpp), np.uint8)
+    for r, kind in enumerate(kinds.tolist()):
+        prior = (lines[r] if kind == 0 else lines[r] + prior if kind == 2
+                 else np.cumsum(lines[r], axis=0, dtype=np.uint8))
+        out[r] = prior
     return out
 
 
-def _sub_slow(line: np.ndarray, bpp: int) -> np.ndarray:
-    cur = bytearray(line.tobytes())
-    for i in range(bpp, len(cur)):
-        cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
-    return np.frombuffer(bytes(cur), dtype=np.uint8)
-
-
-def _left_dependent(line: np.ndarray, prior: np.ndarray, bpp: int, ftype: int) -> np.ndarray:
-    """Average (3) and Paeth (4) filters, which depend on the reconstructed left neighbour."""
-    x = line.tobytes()
-    b = prior.tobytes()
-    cur = bytearray(len(x))
-    for i in range(len(x)):
-        a = cur[i - bpp] if i >= bpp else 0
-        up = b[i]
-        if ftype == 3:
-            cur[i] = (x[i] + ((a + up) >> 1)) & 0xFF
-        else:
-            c = b[i - bpp] if i >= bpp else 0
-            p = a + up - c
-            pa, pb, pc = abs(p - a), abs(p - up), abs(p - c)
-            pred = a if (pa <= pb and pa <= pc) else (up if pb <= pc else c)
-            cur[i] = (x[i] + pred) & 0xFF
-    return np.frombuffer(bytes(cur), dtype=np.uint8)
+def _unfilter_diagonals(kinds: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Undo any filters one anti-diagonal at a time.
+
+    A pixel depends on those to its left, above and above left, which lie on the two diagonals
+    before its own, so all pixels of a diagonal are restored together.
+    """
+    height, width, bpp = lines.shape
+    row = np.arange(height)[:, None]
+    diagonal = row + np.arange(width)
+    coded = np.zeros((height + width - 1, height, bpp), np.uint8)
+    coded[diagonal, row] = lines
+    done = np.zeros((height + width + 1, height + 1, bpp), np.uint8)
+    for d in range(height + width - 1):
+        lo, hi = max(0, d - width + 1), min(height, d + 1)
+        left = done[d + 1, lo + 1:hi + 1].astype(np.int16)
+        up = done[d + 1, lo:hi].astype(np.int16)
+        corner = done[d, lo:hi].astype(np.int16)
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left,
+                           np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[lo:hi, None], [np.zeros_like(up), left, up, (left + up) >> 1,
+                                               nearest])
+        done[d + 2, lo + 1:hi + 1] = coded[d, lo:hi] + guess.astype(np.uint8)
+    return done[diagonal + 2, row + 1]
 
 
 def decode_png(data: bytes) -> tuple[int, int, int, bytes]:
@@ -116,6 +110,8 @@ def decode_png(data: bytes) -> tuple[int, int, int, bytes]:
         elif kind == b"IDAT":
             idat.append(body)
         elif kind == b"PLTE":
+            if len(body) % 3:
+                raise UndecodableImage("malformed palette")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"tRNS":
             alpha = np.frombuffer(body, dtype=np.uint8)
@@ -130,13 +126,14 @@ def decode_png(data: bytes) -> tuple[int, int, int, bytes]:
         raise UndecodableImage("unsupported PNG encoding")
     samples = _SAMPLES[ctype]
     stride = width * samples
-    try:
-        raw = zlib.decompress(b"".join(idat))
+    stream = zlib.decompressobj()
+    try:  # never inflate more than the header announces
+        raw = stream.decompress(b"".join(idat), height * (stride + 1) + 1)
     except zlib.error as exc:
         raise UndecodableImage("corrupt image data") from exc
-    if len(raw) != height * (stride + 1):
+    if not stream.eof or len(raw) != height * (stride + 1):
         raise UndecodableImage("wrong image data size")
-    pixels = _unfilter(raw, height, stride, samples)
+    pixels = _unfilter(raw, height, width, samples)
     if ctype == 3:
         if palette is None:
             raise UndecodableImage("palette missing")

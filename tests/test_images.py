@@ -1,7 +1,9 @@
 """Photo decoding and image operators."""
 
 import os
+import struct
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -130,3 +132,17 @@ def test_export_round_trips(spark, data_dir):
     assert exported.exceptAll(direct).count() == 0
     assert direct.exceptAll(exported).count() == 0
     assert exported.where("height != 16 or width != 16 or channels != 3").count() == 0
+
+
+@pytest.mark.parametrize("filters", [(4,), (3,), (1, 2), (0, 4, 1, 3, 2)])
+def test_large_filtered_photo_decodes(filters):
+    img = np.random.default_rng(3).integers(0, 256, (480, 640, 3), dtype=np.uint8)
+    assert decode_png(encode_png(img, filters)) == (480, 640, 3, img.tobytes())
+
+
+def test_malformed_palette_is_undecodable():
+    data = encode_png(np.zeros((2, 2, 3), np.uint8))
+    palette = b"PLTE" + bytes(4)  # made up for this test: not a multiple of three bytes
+    chunk = struct.pack(">I", 4) + palette + struct.pack(">I", zlib.crc32(palette))
+    with pytest.raises(UndecodableImage):
+        decode_png(data[:33] + chunk + data[33:])

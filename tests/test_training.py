@@ -106,6 +106,17 @@ def test_resume_after_stop_loses_and_repeats_nothing(spark, tmp_path):
     assert len(set(key)) == len(key)
     assert np.allclose(nw.get_params(resumed.network.layers), nw.get_params(full.network.layers),
                        atol=1e-6)
+    assert [sorted(h) for h in resumed.history] == [sorted(h) for h in full.history]
+    for ours, theirs in zip(resumed.history, full.history):
+        assert np.allclose([ours[k] for k in sorted(ours)], [theirs[k] for k in sorted(theirs)],
+                           atol=1e-6)
+
+
+def test_unreadable_state_is_an_error(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_bytes(b"not parquet, made up for this test")
+    with pytest.raises(Exception):
+        training.load_state(spark, str(tmp_path))
+    assert training.load_state(spark, str(tmp_path / "absent")) is None
 
 
 def test_empty_table_fails(spark):
