@@ -22,25 +22,36 @@ from .common import let, written
 SAMPLE_ROWS = 10_000
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """The statistics that rules compare; an empty text has zeros."""
+#: The statistics that rules compare.
+STATISTICS = ("words", "word_length", "distinct_words", "distinct_sentences", "symbols",
+              "capitals", "digits")
+
+
+def text_statistics(text: Column) -> Column:
+    """A struct of ``STATISTICS``, splitting the text once; an empty text has zeros."""
     text = F.coalesce(text, F.lit(""))
-    words, sentences = F.split(F.trim(text), r"\s+"), F.split(text, r"[.\n]+\s*")
-    chars = F.greatest(F.length(text), F.lit(1)).cast("double")
-    count = F.size(words).cast("double")
+    parts = F.struct(text.alias("text"), F.split(F.trim(text), r"\s+").alias("words"),
+                     F.split(text, r"[.\n]+\s*").alias("sentences"))
+
+    def describe(part: Column) -> Column:
+        chars = F.greatest(F.length(part["text"]), F.lit(1)).cast("double")
+        count = F.size(part["words"]).cast("double")
+
+        def share(pattern: str) -> Column:
+            return F.regexp_count(part["text"], F.lit(pattern)) / chars
 
-    def share(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / chars
+        values = (
+            count,
+            chars / count,
+            F.size(F.array_distinct(part["words"])) / count,
+            F.size(F.array_distinct(part["sentences"])) / F.size(part["sentences"]),
+            share(r"[^\p{L}\p{N}\s.,;:'()-]"),
+            share(r"[A-Z]"),
+            share(r"[0-9]"),
+        )
+        return F.struct(*[v.alias(name) for name, v in zip(STATISTICS, values)])
 
-    return {
-        "words": count,
-        "word_length": chars / count,
-        "distinct_words": F.size(F.array_distinct(words)) / count,
-        "distinct_sentences": F.size(F.array_distinct(sentences)) / F.size(sentences),
-        "symbols": share(r"[^\p{L}\p{N}\s.,;:'()-]"),
-        "capitals": share(r"[A-Z]"),
-        "digits": share(r"[0-9]"),
-    }
+    return let(parts, describe)
 
 
 #: A rule holds if each (statistic, whether above, bound) does.
@@ -68,11 +79,10 @@ class RuleModel:
             return sum((F.when(_holds(rule, stats), F.lit(weight)).otherwise(F.lit(0.0))
                         for rule, weight in self.weights.items()), F.lit(self.intercept))
 
-        stats = F.struct(*[v.alias(k) for k, v in text_statistics(text).items()])
-        return 1 / (1 + F.exp(-let(stats, total)))
+        return 1 / (1 + F.exp(-let(text_statistics(text), total)))
 
 
-def _paths(node, names: list[str], held: Rule = ()):
+def _paths(node, names: tuple[str, ...], held: Rule = ()):
     """Every conjunction from below a tree's root."""
     if held:
         yield tuple(sorted(held))
@@ -97,21 +107,19 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality",
     share = min(1.0, sample_rows / max(1, known.count()))
     chosen = written(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1e6),
                      "labels")
-    stats = text_statistics(F.col("text"))
-    names = list(stats)
     table = written(docs.select("doc_id", "text").join(chosen, "doc_id").select(
-        "__label", F.struct(*[v.alias(k) for k, v in stats.items()]).alias("stats")), "labelled")
+        "__label", text_statistics(F.col("text")).alias("stats")), "labelled")
     n, good = table.agg(F.count("*"), F.sum("__label")).first()
     if not n or good in (0, n):
         rate = good / n if n else 0.5
         return RuleModel({0: -10.0, 1: 10.0}.get(rate, 0.0), {})
     table = table.coalesce(4)
     described = table.select("__label", array_to_vector(F.array(
-        *[F.col(f"stats.{k}").cast("double") for k in names])).alias("x"))
+        *[F.col(f"stats.{name}").cast("double") for name in STATISTICS])).alias("x"))
     forest = RandomForestClassifier(featuresCol="x", labelCol="__label", numTrees=trees,
                                     maxDepth=depth, seed=17).fit(described)
     rules = sorted({rule for tree in forest.trees
-                    for rule in _paths(tree._call_java("rootNode"), names)})
+                    for rule in _paths(tree._call_java("rootNode"), STATISTICS)})
     held = table.select("__label", array_to_vector(F.array(*[
         _holds(r, F.col("stats")).cast("double") for r in rules])).alias("x")).cache()
     model = LogisticRegression(featuresCol="x", labelCol="__label", regParam=penalty,
