@@ -119,9 +119,10 @@ SHEET_COLUMNS = ["batch_id", "version", "lo", "hi", "label"]
 
 def latest_sheets(annotations: DataFrame) -> DataFrame:
     """Distinct rows of each batch's highest version: the current sheets, valid or not."""
-    rows = annotations.select(*SHEET_COLUMNS).dropDuplicates(SHEET_COLUMNS)
-    current = rows.groupBy("batch_id").agg(F.max("version").alias("__v"))
-    return rows.join(current, on="batch_id").where(F.col("version") == F.col("__v")).drop("__v")
+    newest = F.max("version").over(Window.partitionBy("batch_id"))
+    return (annotations.select(*SHEET_COLUMNS, newest.alias("__newest"))
+            .where(F.col("version") == F.col("__newest")).drop("__newest")
+            .dropDuplicates(SHEET_COLUMNS))
 
 
 def upsert_sheets(state: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -133,29 +134,72 @@ def upsert_sheets(state: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_sheets(state.select(*SHEET_COLUMNS).unionByName(incoming.select(*SHEET_COLUMNS)))
 
 
+def judged_rows(sheets: DataFrame) -> DataFrame:
+    """Every distinct sheet row with the verdict on its whole sheet.
+
+    Adds ``filled`` (the range is not empty), ``first`` (one row of each sheet), ``next_lo`` (of
+    the sheet's next range), ``first_lo``, ``ranges`` (how many are not empty) and ``reason``,
+    null for a valid sheet. All of it comes from windows over one partitioning by batch.
+    """
+    sheet = Window.partitionBy("batch_id", "version")
+    in_order = sheet.orderBy(F.desc("filled"), "lo", "hi", "label")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    filled, label = F.col("filled"), F.col("label")
+    bad_label = filled & (label.isNull() | ~label.between(0, NUM_CLASSES - 1))
+    overlap = filled & (F.col("lo") < F.max("hi").over(earlier))
+    return sheets.withColumn("filled", F.coalesce(F.col("lo") < F.col("hi"), F.lit(False))) \
+        .withColumns({
+            "first": F.row_number().over(in_order) == 1,
+            "next_lo": F.lead(F.when(filled, F.col("lo"))).over(in_order),
+            "__overlap": F.coalesce(overlap, F.lit(False)),
+        }).withColumns({
+            "first_lo": F.min(F.when(filled, F.col("lo"))).over(sheet),
+            "ranges": F.count_if(filled).over(sheet),
+            "reason": F.when(F.max(bad_label).over(sheet), F.lit("label"))
+                       .when(F.max("__overlap").over(sheet), F.lit("overlap")),
+        }).drop("__overlap")
+
+
 def judge_sheets(sheets: DataFrame) -> DataFrame:
-    """Per current sheet: version, number of non-empty ranges and rejection reason (or null)."""
-    ranges = sheets.where(F.col("lo") < F.col("hi"))
-    flagged = _overlap_flags(ranges, ["batch_id", "version"])
-    bad_label = F.col("label").isNull() | (F.col("label") < 0) | (F.col("label") >= NUM_CLASSES)
-    per_sheet = flagged.groupBy("batch_id", "version").agg(
-        F.count(F.lit(1)).alias("ranges"),
-        F.max(bad_label.cast("int")).alias("__bad_label"),
-        F.max(F.col("__overlaps").cast("int")).alias("__overlap"))
-    all_sheets = sheets.select("batch_id", "version").distinct()
-    judged = all_sheets.join(per_sheet, on=["batch_id", "version"], how="left")
-    reason = F.when(F.col("__bad_label") == 1, F.lit("label")) \
-        .when(F.col("__overlap") == 1, F.lit("overlap"))
-    return judged.select("batch_id", "version",
-                         F.coalesce("ranges", F.lit(0)).cast("bigint").alias("ranges"),
-                         reason.alias("reason"))
+    """Per sheet: version, number of non-empty ranges and rejection reason (or null)."""
+    return judged_rows(sheets).where("first").select("batch_id", "version", "ranges", "reason")
 
 
 def current_ranges(sheets: DataFrame) -> DataFrame:
     """Distinct non-empty ranges of the valid current sheets."""
-    valid = judge_sheets(sheets).where(F.col("reason").isNull()).select("batch_id", "version")
-    return sheets.where(F.col("lo") < F.col("hi")).join(valid, on=["batch_id", "version"]) \
-        .select(*SHEET_COLUMNS)
+    return judged_rows(sheets).where("filled and reason is null").select(*SHEET_COLUMNS)
+
+
+def covering_ranges(sheets: DataFrame, default: int = DEFAULT_CLASS) -> DataFrame:
+    """The ranges of valid sheets, with the gaps around them as ranges of class ``default``.
+
+    They cover every position from 0 on, so a position without a range has no valid sheet.
+    """
+    end, other = F.lit(2**63 - 1), F.lit(default).cast("int").alias("label")
+
+    def part(lo, hi, label):
+        return F.struct(lo.alias("lo"), F.coalesce(hi, end).alias("hi"), label)
+
+    parts = F.array(
+        F.when(F.col("first"), part(F.lit(0).cast("bigint"), F.col("first_lo"), other)),
+        F.when(F.col("filled"), part(F.col("lo"), F.col("hi"), F.col("label"))),
+        F.when(F.col("filled"), part(F.col("hi"), F.col("next_lo"), other)))
+    return judged_rows(sheets).where("reason is null").select(
+        "batch_id", F.inline(F.array_compact(parts)))
+
+
+def sheet_history(annotations: DataFrame) -> DataFrame:
+    """Every version of every batch's sheet: who entered it, its number of ranges, its verdict.
+
+    Names are trimmed and lower-cased; each counts once, empty ones not at all.
+    """
+    sheet = ["batch_id", "version"]
+    name = F.lower(F.trim("annotator"))
+    people = annotations.groupBy(*sheet).agg(F.array_sort(F.collect_set(
+        F.when(name != "", name))).alias("annotators"))
+    judged = judge_sheets(annotations.select(*SHEET_COLUMNS).dropDuplicates(SHEET_COLUMNS))
+    return people.join(judged, sheet).select(
+        *sheet, "annotators", "ranges", F.coalesce("reason", F.lit("valid")).alias("verdict"))
 
 
 def sheet_rejections(sheets: DataFrame) -> DataFrame:
@@ -175,10 +219,5 @@ def photo_labels(files: DataFrame, sheets: DataFrame, default: int = DEFAULT_CLA
     Uncovered positions get ``default``; files of batches without a valid sheet get null.
     """
     positioned = file_positions(files.select("path", "batch_id"))
-    ranges = current_ranges(sheets)
-    labelled = lookup_ranges(positioned, ranges, "position", ("batch_id",), default)
-    valid = judge_sheets(sheets).where(F.col("reason").isNull()) \
-        .select("batch_id", F.lit(True).alias("__has_sheet"))
-    return labelled.join(valid, on="batch_id", how="left").select(
-        "path", "batch_id", "position",
-        F.when(F.col("__has_sheet"), F.col("label")).cast("int").alias("label"))
+    return lookup_ranges(positioned, covering_ranges(sheets, default), "position", ("batch_id",),
+                         default=None).select("path", "batch_id", "position", "label")

@@ -11,9 +11,8 @@ and safe under task retries:
    up to ``window`` local Adam steps on its mini-batches of that round
    (grouped ``applyInArrow``; only the round's own rows are shuffled, one shard per task)
    and emits its weight change, moments and loss in fixed-size chunks.
-3. Shard results are merged in shard order. When all of them together are small (checked
-   against ``driver_merge_bytes``) the driver merges them; otherwise chunks are merged on the
-   executors (``groupBy('chunk')``) and the driver receives one model-sized result.
+3. The driver merges the shard results in shard order. It receives 12 bytes per parameter and
+   worker each round, whatever the number of rows.
    ``combine='sum'`` (default) adds every shard's whole change, so with synchronous rounds a
    round is worth as many Adam steps as sequential training over the same mini-batches;
    ``combine='normalized'`` adds the sum over shards of ``change / steps`` (the accumulated
@@ -33,7 +32,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -62,9 +60,8 @@ class TrainConfig:
     scale: float = 250.0
     checkpoint_every: int | None = None
     chunk_size: int = 1 << 20
-    driver_merge_bytes: int = 256 << 20
-    inline_state_bytes: int = 4 << 20
-    fuse_rows: int = 500_000
+    #: Rounds of a single worker that run in one job; several workers merge after every round.
+    rounds_per_job: int = 20
 
     def __post_init__(self):
         if self.combine not in ("sum", "normalized", "mean"):
@@ -124,15 +121,6 @@ _SHARD_SCHEMA = T.StructType([
     T.StructField("m", T.BinaryType()),
     T.StructField("v", T.BinaryType()),
 ])
-_MERGED_SCHEMA = T.StructType([
-    T.StructField("chunk", T.IntegerType()), T.StructField("shards", T.IntegerType()),
-    T.StructField("steps", T.IntegerType()), T.StructField("rows", T.LongType()),
-    T.StructField("loss", T.DoubleType()), T.StructField("correct", T.LongType()),
-    T.StructField("delta", T.BinaryType()),
-    T.StructField("m", T.BinaryType()),
-    T.StructField("v", T.BinaryType()),
-])
-
 
 def _mini_batches(table, spec: Network, cfg: TrainConfig):
     """Split one shard's rows (sorted by round, batch) into {round: [(x, labels), ...]}."""
@@ -233,35 +221,8 @@ def merge_shards(combine: str, deltas, ms, vs, rows):
     return delta, np.mean(ms, axis=0), np.mean(vs, axis=0)
 
 
-def _merge_fn(combine: str):
-    def run(key, table):
-        table = table.filter(pc.greater_equal(table.column("chunk"), 0))
-        table = table.sort_by([("shard", "ascending")])
-        deltas = np.stack([_vector(d) for d in table.column("delta").to_pylist()])
-        ms = np.stack([_vector(d) for d in table.column("m").to_pylist()])
-        vs = np.stack([_vector(d) for d in table.column("v").to_pylist()])
-        rows = np.asarray(table.column("rows").to_numpy(), np.float64)
-        delta, m_mean, v_mean = merge_shards(combine, deltas, ms, vs, rows)
-        return pa.Table.from_pydict({
-            "chunk": pa.array([int(key[0].as_py())], pa.int32()),
-            "shards": pa.array([table.num_rows], pa.int32()),
-            "steps": pa.array([int(max(table.column("steps").to_pylist()))], pa.int32()),
-            "rows": pa.array([int(rows.sum())], pa.int64()),
-            "loss": pa.array([float(sum(table.column("loss").to_pylist()))], pa.float64()),
-            "correct": pa.array([int(sum(table.column("correct").to_pylist()))], pa.int64()),
-            "delta": pa.array([_bytes(delta)], pa.binary()),
-            "m": pa.array([_bytes(m_mean)], pa.binary()),
-            "v": pa.array([_bytes(v_mean)], pa.binary()),
-        })
-    return run
-
-
-def _as_vector(value) -> np.ndarray:
-    return value if isinstance(value, np.ndarray) else _vector(value)
-
-
-def _merge_on_driver(rows, combine: str) -> list[dict]:
-    """The executor merge, done on the driver for small shard results."""
+def _merged(rows, combine: str) -> list[dict]:
+    """One row per chunk of the model, merged over the shards."""
     by_chunk: dict[int, list] = {}
     for r in rows:
         if r["chunk"] >= 0:
@@ -364,31 +325,6 @@ def load_state(spark, state_dir: str):
     }
 
 
-def _fused_groups(rounds, schedule, max_rows: int) -> list[list[int]]:
-    """Consecutive rounds packed into jobs of at most ``max_rows`` rows (at least one round)."""
-    groups, current, rows = [], [], 0
-    for r in rounds:
-        n = schedule[r][1]
-        if current and rows + n > max_rows:
-            groups.append(current)
-            current, rows = [], 0
-        current.append(r)
-        rows += n
-    if current:
-        groups.append(current)
-    return groups
-
-
-class _Inline:
-    """A value shipped with the task itself, read like a broadcast variable."""
-
-    def __init__(self, value):
-        self.value = value
-
-    def unpersist(self):
-        pass
-
-
 class StopTraining(Exception):
     """Raised when a run is stopped on purpose after a given number of rounds."""
 
@@ -444,42 +380,32 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                     resumed = saved["seen"]
         logged, told = len(log), len(history)
         rounds = sorted(schedule)
-        on_driver = cfg.num_workers * len(params) * 12 <= cfg.driver_merge_bytes
-        # With one shard and the 'sum' or 'mean' rule the merge is the identity, so a whole
-        # epoch's rounds can run in one job without changing any result.
-        fuse = (cfg.num_workers == 1 and cfg.combine in ("sum", "mean")
-                and not (state_dir is not None and cfg.checkpoint_every))
+        # With one shard and the 'sum' or 'mean' rule the merge is the identity, so several
+        # rounds can run in one job without changing any result.
+        alone = (cfg.num_workers == 1 and cfg.combine in ("sum", "mean")
+                 and not (state_dir is not None and cfg.checkpoint_every))
+        per_job = cfg.rounds_per_job if alone else 1
         done = 0
         for epoch in range(start_epoch, cfg.epochs + 1):
             seen = dict(resumed if epoch == start_epoch else nothing)
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
-            for group in (_fused_groups(pending, schedule, cfg.fuse_rows) if fuse
-                          else [[r] for r in pending]):
+            for group in (pending[i:i + per_job] for i in range(0, len(pending), per_job)):
                 round_started = time.perf_counter()
-                state = (params.astype(np.float32), m.astype(np.float32),
-                         v.astype(np.float32), t)
-                # A small state travels inside the task closure; a large one is broadcast.
-                state_bc = _Inline(state) if 12 * len(params) <= cfg.inline_state_bytes \
-                    else sc.broadcast(state)
+                state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
+                                         v.astype(np.float32), t))
                 where = (F.col("round") == group[0]) if len(group) == 1 else \
                     F.col("round").between(group[0], group[-1])
                 per_shard = table.where(where).repartition(
                     cfg.num_workers, "slot").groupBy("slot").applyInArrow(
                     _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA)
-                if on_driver or fuse:
-                    collected = per_shard.collect()
-                    merged = _merge_on_driver(collected, cfg.combine)
-                else:
-                    collected = []
-                    merged = sorted(per_shard.groupBy("chunk").applyInArrow(
-                        _merge_fn(cfg.combine), _MERGED_SCHEMA).collect(),
-                        key=lambda r: r["chunk"])
+                collected = per_shard.collect()
+                merged = _merged(collected, cfg.combine)
                 state_bc.unpersist()
                 if not merged:
                     continue
-                params = params + np.concatenate([_as_vector(r["delta"]) for r in merged])
-                m = np.concatenate([_as_vector(r["m"]) for r in merged])
-                v = np.concatenate([_as_vector(r["v"]) for r in merged])
+                params = params + np.concatenate([r["delta"] for r in merged])
+                m = np.concatenate([r["m"] for r in merged])
+                v = np.concatenate([r["v"] for r in merged])
                 head = merged[0]
                 t += int(head["steps"])
                 seen["loss"] += head["loss"]

@@ -31,6 +31,11 @@ def sheet_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelling.sheet_rejections(current_sheets(spark, base_dir))
 
 
+def sheet_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of all label sheets with annotators and verdict, to audit the annotators."""
+    return labelling.sheet_history(annotations(spark, base_dir))
+
+
 def photo_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed file's position in its batch and class from the current sheet."""
     return labelling.photo_labels(ingest.photo_files(spark, base_dir),

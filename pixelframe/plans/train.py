@@ -30,7 +30,8 @@ def record_key(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def grid_examples(spark, base_dir) -> DataFrame:
-    ex = ingest.grid_examples(spark, base_dir)
+    """The wide table's valid rows, written apart from the quarantined ones."""
+    ex = ingest.ingest_grid(spark, base_dir)[0]
     return record_key(ex, ["label", "features"])
 
 
@@ -61,7 +62,7 @@ def csv_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lines_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """From raw pixel lines: index categories, train on one worker, held-out accuracy."""
-    ex = ingest.line_examples(spark, base_dir)
+    ex = ingest.ingest_lines(spark, base_dir)[0]
     train_rows = ex.where(F.col("split") == "train")
     test_rows = ex.where(F.col("split") == "test").select("features", "label")
     categories = index_categories(train_rows.select("category")).count()
@@ -90,8 +91,7 @@ def labelled_photo_features(spark, base_dir, size: int) -> DataFrame:
     Images are flattened before the join with their labels, so the shuffle carries the
     fixed-size feature vectors, not the raw photos.
     """
-    from . import ingest
-    flat = images.flatten_images(ingest.photo_images(spark, base_dir), size, size, "RGB",
+    flat = images.flatten_images(ingest.ingest_photos(spark, base_dir)[0], size, size, "RGB",
                                  keep=("path",))
     lab = labels.photo_labels(spark, base_dir).where(F.col("label").isNotNull()) \
         .select("path", "label")
@@ -122,14 +122,14 @@ def train_with_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _history_frame(spark, result.history)
 
 
-def staged_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+def staged_fit(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
     """Indexer, standardiser and classifier fitted as one pipeline on training rows."""
     ex = grid_examples(spark, base_dir)
     spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
     chain = Pipeline(stages=[
         pipeline.CategoryIndexer("category", "index_category"),
         pipeline.FeatureStandardizer("features", "scaled"),
-        pipeline.ConvClassifier(spec, _config(scale=1.0), id_col="id", features_col="scaled"),
+        pipeline.ConvClassifier(spec, _config(scale=1.0, epochs=epochs), id_col="id", features_col="scaled"),
     ])
     model = chain.fit(ex.where(F.col("split") == "train"))
     out = model.transform(ex.where(F.col("split") == "test"))
@@ -148,16 +148,29 @@ def _train_lines(spark, base_dir, cfg, state_dir=None, stop_after=None):
                           stop_after_rounds=stop_after)
 
 
-def train_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train on the training line examples (3 workers, window 5); the model in stored layout."""
-    result = _train_lines(spark, base_dir, _config())
-    return result.network.to_rows(_new_model_id(spark, base_dir), spark)
+def _written_model(spark, base_dir, network, model_dir: str | None) -> DataFrame:
+    """Write a network in the layout of stored models and read it back."""
+    rows = network.to_rows(_new_model_id(spark, base_dir), spark)
+    path = model_dir or scratch_path(spark, "model")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def train_classifier(spark: SparkSession, base_dir: str, model_dir: str | None = None,
+                     epochs: int = EPOCHS) -> DataFrame:
+    """Train on the training line examples (3 workers, window 5) and write the model.
+
+    ``model_dir`` is a new folder for it, by default one in the scratch folder.
+    """
+    result = _train_lines(spark, base_dir, _config(epochs=epochs))
+    return _written_model(spark, base_dir, result.network, model_dir)
 
 
-def train_single_worker(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Plain sequential mini-batch training: one worker, window 1; the model in stored layout."""
+def train_single_worker(spark: SparkSession, base_dir: str,
+                        model_dir: str | None = None) -> DataFrame:
+    """Plain sequential mini-batch training, one worker and window 1; writes the model."""
     result = _train_lines(spark, base_dir, _config(num_workers=1, window=1))
-    return result.network.to_rows(_new_model_id(spark, base_dir), spark)
+    return _written_model(spark, base_dir, result.network, model_dir)
 
 
 def training_report(spark: SparkSession, base_dir: str) -> DataFrame:

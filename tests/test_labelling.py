@@ -82,3 +82,20 @@ def test_photo_positions_and_labels_brute_force(spark):
             else:
                 label = None
             assert out[p] == (pos, label), p
+
+
+def test_sheet_history_lists_all_versions(spark):
+    # Made-up sheets and annotator names for the test.
+    rows = [(1, 1, 0, 5, 3, " Ann "), (1, 1, 0, 5, 3, "bo"), (1, 1, 4, 6, 2, "ANN"),
+            (1, 2, 0, 5, 3, None), (2, 1, 5, 2, 9, ""), (3, 1, 0, 1, 9, "bo")]
+    out = labelling.sheet_history(spark.createDataFrame(rows, SHEET + ", annotator string"))
+    assert sorted(map(tuple, out.collect())) == [
+        (1, 1, ["ann", "bo"], 2, "overlap"), (1, 2, [], 1, "valid"),
+        (2, 1, [], 0, "valid"), (3, 1, ["bo"], 1, "label")]
+
+
+def test_a_valid_sheet_without_ranges_gives_the_default(spark):
+    files = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "path string, batch_id bigint")
+    sheets = spark.createDataFrame([(1, 1, 3, 3, 7)], SHEET)
+    out = {r["path"]: r["label"] for r in labelling.photo_labels(files, sheets).collect()}
+    assert out == {"a": 1, "b": 1, "c": None}

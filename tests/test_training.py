@@ -29,11 +29,11 @@ def examples(spark, n=260, seed=0):
     return spark.createDataFrame(rows, "id string, label int, features array<float>")
 
 
-@pytest.mark.parametrize("fuse_rows", [500_000, 120])
-def test_one_worker_window_one_is_sequential_adam(spark, fuse_rows):
+@pytest.mark.parametrize("rounds_per_job", [20, 2])
+def test_one_worker_window_one_is_sequential_adam(spark, rounds_per_job):
     df = examples(spark)
     cfg = training.TrainConfig(num_workers=1, window=1, batch_size=50, epochs=2, scale=250.0,
-                               fuse_rows=fuse_rows)
+                               rounds_per_job=rounds_per_job)
     result = training.train(df, spec(), cfg, id_col="id")
 
     assigned = sampling.assign_batches(df, "id", 1, 50, 1, cfg.shard_seed, number_col="n") \
@@ -84,11 +84,11 @@ def test_other_merge_rules_run(spark, combine):
     assert np.all(np.isfinite(nw.get_params(result.network.layers)))
 
 
-def test_executor_side_merge_equals_driver_merge(spark):
+def test_merging_in_chunks_equals_merging_whole(spark):
     df = examples(spark, n=400)
-    base = dict(num_workers=3, window=2, batch_size=50, epochs=1, scale=250.0, chunk_size=100)
+    base = dict(num_workers=3, window=2, batch_size=50, epochs=1, scale=250.0)
     a = training.train(df, spec(), training.TrainConfig(**base), id_col="id")
-    b = training.train(df, spec(), training.TrainConfig(driver_merge_bytes=0, **base), id_col="id")
+    b = training.train(df, spec(), training.TrainConfig(chunk_size=100, **base), id_col="id")
     assert np.allclose(nw.get_params(a.network.layers), nw.get_params(b.network.layers), atol=1e-7)
 
 
@@ -157,3 +157,11 @@ def test_returned_model_rows_reload_and_meet_the_law(spark, data_dir):
     scored = predict(test, net, "features", scale=250.0, keep=["label"])
     acc = scored.selectExpr("avg(cast(prediction_index = label as double))").first()[0]
     assert acc >= 0.9
+
+
+def test_staged_fit_predicts_held_out_rows(spark, data_dir):
+    from pixelframe.plans import ingest, train
+    out = train.staged_fit(spark, data_dir, epochs=12)
+    right, rows = out.selectExpr("avg(cast(prediction_index = label as double))", "count(*)").first()
+    assert rows == ingest.grid_examples(spark, data_dir).where("split = 'test'").count()
+    assert right > 0.5                     # nine classes: chance is 0.11
