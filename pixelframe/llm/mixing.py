@@ -21,7 +21,7 @@ from ..session import ship_package
 from .common import written
 
 #: Documents that share one rounding; a larger source is split into several.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 STEPS = 64
 
 
