@@ -1,12 +1,13 @@
 """Removal of passages that repeat across documents, by winnowing over line hashes.
 
 A text is cut into lines, long ones also where a sentence ends, and each line is hashed without
-regard to case and spacing. From every line on, the shortest run of lines with at least
-``min_words`` words is a window. The least line hash in a window is its fingerprint: two equal
-windows share it, so each repeated passage of enough lines has a repeated fingerprint, while
-only some lines are anyone's fingerprint. Windows with a repeated fingerprint are then compared
-whole with their earliest occurrence. Equal windows overlap into the full length of the match on
-both sides, and all occurrences but the first are cut out.
+regard to case and spacing. The shortest runs of lines with at least ``min_words`` words that
+start or end at each line are windows. The least line hash in a window is its fingerprint: two
+equal windows share it, so each repeated passage of enough lines has a repeated fingerprint,
+while only some lines are anyone's fingerprint. Windows with a repeated fingerprint are then
+compared whole with their earliest occurrence. Windows that start at a line reach the first line
+of a match and those that end at one its last, so together they cover its full length, and all
+occurrences but the first are cut out.
 """
 
 from __future__ import annotations
@@ -42,10 +43,14 @@ def _windows(texts: pa.Array, min_words: int, hasher: WordHasher):
     lines = np.flatnonzero(first)
     stops = np.r_[lines[1:], len(words)]
     hashes = mix(hasher.run_sums(words, lines, stops))
+    every = np.arange(len(lines))
     last = np.searchsorted(stops, lines + min_words)
+    at = np.searchsorted(lines, stops - min_words, side="right") - 1
+    other = (at >= 0) & (last[at] != every)
+    at, last = np.r_[every, at[other]], np.r_[last, every[other]]
     full = last < len(lines)
-    full[full] = text[lines[last[full]]] == text[lines[full]]
-    at, last = np.flatnonzero(full), last[full]
+    full[full] = text[lines[last[full]]] == text[lines[at[full]]]
+    at, last = at[full], last[full]
     pairs = np.c_[at, last + 1].ravel()
     least = np.minimum.reduceat(np.r_[hashes, np.uint64(2**64 - 1)], pairs)[::2] if len(at) else \
         hashes[:0]

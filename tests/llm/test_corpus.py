@@ -80,6 +80,16 @@ def test_repeated_passage_inside_other_text(spark):
     assert rows[2] == "Second own. End two."
 
 
+def test_repeated_passage_is_cut_to_its_last_line(spark):
+    # Made up: lines of 60, 45, 20 and 49 words, copied whole and between other lines.
+    ends = [0, 60, 105, 125, 174]
+    shared = "\n".join(" ".join(WORDS[a:b]) for a, b in zip(ends, ends[1:]))
+    table = spark.createDataFrame([(1, shared), (2, shared), (3, f"Before.\n{shared}\nAfter.")],
+                                  "doc_id bigint, text string")
+    rows = {r.doc_id: r.text for r in repeated_lines.without_repeated_passages(table).collect()}
+    assert rows == {1: shared, 2: "", 3: "Before.\nAfter."}
+
+
 def test_fingerprints_add_up(spark):
     table = spark.createDataFrame([(1, "a b\nc d"), (2, "c d\na b"), (3, "a b"), (4, "c d"),
                                    (5, None), (5, None)], "id bigint, text string")
