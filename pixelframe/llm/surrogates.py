@@ -19,7 +19,7 @@ _MALE, _FEMALE = r"(?:Mr|Herr|Señor|г-н)", r"(?:Mrs|Ms|Miss|Frau|Mme|Señora|
 #: What counts as an entity, by kind; the first kind that fits at a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})"
+    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,128}|AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})"
               r"(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"
                r"(?![\p{L}\p{N}])",
@@ -89,7 +89,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             _pick(["example.com", "example.net", "example.org"], digest, F.lit(-1))))
             .when(entity.rlike(f"^(?:{_MALE}|{_FEMALE})"), _name(entity, digest, key))
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array_join(octets, "."))
-            .when(entity.rlike("^[0-9a-f]{32,}$"), _like(entity, digest, "abcdef", digits))
+            .when(entity.rlike("^[0-9a-fA-F]{32,}$"), _like(entity, digest, "abcdef", digits))
             .otherwise(_like(entity, digest, alphabet, country)))
     return let(seed, build)
 

@@ -149,6 +149,17 @@ def test_surrogates_keep_format_and_identity(spark):
     assert not any(x in new for x in ("Anna", "Smith", "a.b@", "555-0100", "4111"))
 
 
+def test_hexadecimal_secrets_in_any_case(spark):
+    # Made up: these keys were typed for this test and open nothing.
+    keys = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abCDEF" * 4]
+    table = spark.createDataFrame([(1, " ".join(keys))], "doc_id bigint, text string")
+    row = surrogates.with_surrogates(table, "k").first()
+    new = row.text.split(" ")
+    assert row.n_entities == 3 and not set(new) & set(keys)
+    assert [len(x) for x in new] == [32, 32, 64]
+    assert re.fullmatch("[0-9a-f]+ [0-9A-F]+ [0-9a-fA-F]+", row.text)
+
+
 def test_url_rules_and_links(spark):
     link = '<a class="x" href="http://{}/p">x</a>'.format
     pages = spark.createDataFrame([
