@@ -5,17 +5,21 @@ and names after a title each get a replacement made from a keyed hash of the ori
 the same format; names keep their gender and script. The same entity gets the same surrogate
 everywhere, so references within and across documents stay intact. All distinct entities of the
 corpus are checked: where two share a surrogate, or one equals a real entity, later ones are
-drawn anew until all differ.
+drawn anew until all differ. Names are settled word by word, so all mentions of a person change
+together, and each new draw is a syllable longer, so there are always enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import let, written
 
 _MALE, _FEMALE = r"(?:Mr|Herr|Señor|г-н)", r"(?:Mrs|Ms|Miss|Frau|Mme|Señora|г-жа)"
+_TITLED = rf"^(?:{_MALE}|{_FEMALE})\.? "
 #: What counts as an entity, by kind; the first kind that fits at a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -54,20 +58,28 @@ def _like(text: Column, digest: Column, letters: str, kept: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
 
-def _name(name: Column, digest: Column, key: str) -> Column:
-    """A new name for each word after the title; the same word gets the same name."""
+def _stem(word: Column, key: str, attempt: Column) -> Column:
+    """A new name for ``word``, of four syllables and one more for each ``attempt``."""
+    def build(digest: Column) -> Column:
+        def drawn(syllables: list[str]) -> Column:
+            return F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda k: _pick(
+                syllables, digest, k)), "")
+        return F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), drawn(_CYRILLIC)).otherwise(
+            drawn(_LATIN)))
+    return let(F.sha2(F.concat(F.lit(key), word, attempt.cast("string")), 256), build)
+
+
+def _name(name: Column, stem: Callable[[Column], Column]) -> Column:
+    """The title and the ``stem`` of each word after it; a given name ends by gender."""
     words = F.split(name, " ")
     female = name.rlike(f"^{_FEMALE}")
     given = F.size(words) > 2
 
     def change(word: Column, i: Column) -> Column:
-        own = F.sha2(F.concat(F.lit(key), word, F.element_at(F.split(digest, ":"), 1)), 256)
         cyrillic = word.rlike(r"\p{IsCyrillic}")
-        parts = [F.when(cyrillic, _pick(_CYRILLIC, own, F.lit(k))).otherwise(
-            _pick(_LATIN, own, F.lit(k))) for k in range(4)]
         end = F.when(~(given & (i == 1)), "").when(female & cyrillic, "а").when(
             female, "a").when(cyrillic, "ий").otherwise("o")
-        return F.when(i == 0, word).otherwise(F.initcap(F.concat(*parts, end)))
+        return F.when(i == 0, word).otherwise(F.concat(stem(word), end))
     return F.array_join(F.transform(words, change), " ")
 
 
@@ -87,22 +99,24 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         return (F.when(entity.contains("@"), F.concat(
             _like(local, digest, alphabet, digits), F.lit("@"),
             _pick(["example.com", "example.net", "example.org"], digest, F.lit(-1))))
-            .when(entity.rlike(f"^(?:{_MALE}|{_FEMALE})"), _name(entity, digest, key))
+            .when(entity.rlike(_TITLED), _name(entity, lambda word: _stem(word, key, attempt)))
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array_join(octets, "."))
             .when(entity.rlike("^[0-9a-fA-F]{32,}$"), _like(entity, digest, "abcdef", digits))
             .otherwise(_like(entity, digest, alphabet, country)))
     return let(seed, build)
 
 
-def surrogate_table(docs: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) of all distinct entities in ``docs.text``; no surrogate is used twice."""
-    found = written(docs.select(F.explode(F.regexp_extract_all(
-        "text", F.lit(f"({ENTITY})"), F.lit(1))).alias("entity")).distinct(), "entities")
-    table = written(found.select("entity", F.lit(0).alias("attempt"), surrogate(
-        F.col("entity"), key, F.lit(0)).alias("surrogate")), "surrogates")
+def _settled(found: DataFrame, real: DataFrame, draw: Callable[[Column, Column], Column]
+             ) -> DataFrame:
+    """(entity, surrogate) of each row of ``found(entity)``, by ``draw(entity, attempt)``.
+
+    All surrogates differ from each other and from those in ``real(surrogate)``.
+    """
+    table = written(found.select("entity", F.lit(0).alias("attempt"), draw(
+        F.col("entity"), F.lit(0)).alias("surrogate")), "surrogates")
     while True:
         taken = table.select("surrogate", "entity").unionByName(
-            found.select(F.col("entity").alias("surrogate"), F.lit("").alias("entity")))
+            real.select("surrogate", F.lit("").alias("entity")))
         first = taken.groupBy("surrogate").agg(
             F.min("entity").alias("owner"), F.count("*").alias("n")).where("n > 1")
         clash = written(table.join(first, "surrogate").where("entity <> owner").select(
@@ -111,8 +125,35 @@ def surrogate_table(docs: DataFrame, key: str) -> DataFrame:
             return table.drop("attempt")
         again = table.join(clash, "entity").select("entity", (F.col("attempt") + 1).alias("attempt"))
         table = written(table.join(clash, "entity", "left_anti").unionByName(again.select(
-            "entity", "attempt", surrogate(F.col("entity"), key, F.col("attempt")).alias(
-                "surrogate"))), "surrogates")
+            "entity", "attempt", draw(F.col("entity"), F.col("attempt")).alias("surrogate"))),
+            "surrogates")
+
+
+def _settled_names(names: DataFrame, key: str) -> DataFrame:
+    """(entity, surrogate) of ``names(entity)``, where each word has one new name of its own."""
+    listed = names.select("entity", F.explode(F.expr(
+        "slice(split(entity, ' '), 2, 2)")).alias("word"))
+    words = written(listed.select(F.col("word").alias("entity")).distinct(), "name-words")
+    real = words.select(F.explode(F.array("entity", F.regexp_replace(
+        "entity", "(?:[aoа]|ий)$", ""))).alias("surrogate"))
+    stems = _settled(words, real, lambda word, attempt: _stem(word, key, attempt)).select(
+        F.col("entity").alias("word"), F.col("surrogate").alias("stem"))
+    return listed.join(stems, "word").groupBy("entity").agg(F.map_from_entries(F.collect_set(
+        F.struct("word", "stem"))).alias("stems")).select("entity", _name(
+            F.col("entity"), lambda word: F.element_at("stems", word)).alias("surrogate"))
+
+
+def surrogate_table(docs: DataFrame, key: str) -> DataFrame:
+    """(entity, surrogate) of all distinct entities in ``docs.text``; no surrogate is used twice."""
+    found = written(docs.select(F.explode(F.regexp_extract_all(
+        "text", F.lit(f"({ENTITY})"), F.lit(1))).alias("entity")).distinct(), "entities")
+    named = F.col("entity").rlike(_TITLED)
+    others = found.where(~named)
+    table = _settled(others, others.select(F.col("entity").alias("surrogate")),
+                     lambda entity, attempt: surrogate(entity, key, attempt))
+    names = found.where(named)
+    return table if names.isEmpty() else table.unionByName(
+        written(_settled_names(names, key), "names"))
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:

@@ -160,6 +160,17 @@ def test_hexadecimal_secrets_in_any_case(spark):
     assert re.fullmatch("[0-9a-f]+ [0-9A-F]+ [0-9a-fA-F]+", row.text)
 
 
+def test_more_surnames_than_short_surrogates(spark):
+    # Made up: 70,000 invented surnames, more than four syllables can tell apart.
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "bcdfghjklm")
+    table = spark.range(70_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("Mr X"), letters, F.lit(" met Mrs Anna X"), letters).alias("text"))
+    new = surrogates.with_surrogates(table, "k").select(F.split("text", " ").alias("w")).select(
+        F.col("w")[1].alias("his"), F.col("w")[5].alias("hers"))
+    assert new.where("his <> hers").isEmpty()
+    assert new.select("his").distinct().count() == 70_000
+
+
 def test_url_rules_and_links(spark):
     link = '<a class="x" href="http://{}/p">x</a>'.format
     pages = spark.createDataFrame([
