@@ -5,9 +5,10 @@ of two. Texts of the same paragraphs in any order have equal fingerprints, and a
 added to or taken from a fingerprint without its text (``plus``, ``minus``).
 
 The first four lanes come from a hash of the whole paragraph and tell texts apart. The others sum
-up hashes of its word pairs, bit by bit: 63 counters, packed three to a lane. As each pair sets
-half of the counters at random, the angle between two texts' counters estimates how many pairs
-they share, which gives a likeness from fingerprints alone (standard error about 0.12).
+up hashes of its word pairs, bit by bit: 62 counters, packed two to a lane, each with room for all
+pairs of the longest text that a column can hold. As each pair sets half of the counters at
+random, the angle between two texts' counters estimates how many pairs they share, which gives a
+likeness from fingerprints alone (standard error about 0.12).
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 
 from .common import let
 
-EXACT, PACKED, BITS = 4, 21, 21
+EXACT, PACKED, BITS = 4, 31, 31
 MASK = (1 << 62) - 1
-_ONES = 1 | 1 << BITS | 1 << 2 * BITS
 
 
 def _lanes(a: Column, b: Column, sign: int) -> Column:
@@ -66,10 +66,12 @@ def fingerprints(rows: DataFrame, text: str = "text", name: str = "fingerprint")
     sums = pairs.groupBy(*keys, *exact).agg(
         F.sum(F.when(F.coalesce("__at", F.lit(0)) == 0, 1).otherwise(0)).alias("__rows"),
         F.count("__pair").alias("__n"),
-        *[F.sum(F.shiftrightunsigned("__pair", i).bitwiseAND(F.lit(_ONES))).alias(f"__sum{i}")
-          for i in range(PACKED)])
-    each = [F.coalesce(F.expr(f"{c} div __rows"), F.lit(0).cast("bigint"))
-            for c in [*(f"__sum{i}" for i in range(PACKED)), "__n"]]
+        *[F.sum(F.shiftrightunsigned("__pair", i).bitwiseAND(F.lit(1).cast("bigint"))).alias(
+            f"__sum{i}") for i in range(2 * PACKED)])
+    # Equal rows are summed together; packed only after the division, no counter meets the next.
+    each = [F.coalesce(F.expr(c), F.lit(0).cast("bigint")) for c in [
+        *(f"__sum{i} div __rows + shiftleft(__sum{i + PACKED} div __rows, {BITS})"
+          for i in range(PACKED)), "__n div __rows"]]
     return sums.select(*keys, F.array(*exact, *each).alias(name), F.explode(
         F.sequence(F.lit(1), F.col("__rows"))).alias("__copy")).drop("__copy")
 
@@ -84,7 +86,7 @@ def _angles(fingerprint: Column) -> Column:
     n = F.element_at(fingerprint, -1)
     return F.flatten(F.transform(F.slice(fingerprint, EXACT + 1, PACKED), lambda x: F.array(*[
         (2 * F.shiftright(x, BITS * k).bitwiseAND(F.lit((1 << BITS) - 1)) - n).cast("double")
-        for k in range(3)])))
+        for k in range(2)])))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -104,6 +104,14 @@ def test_fingerprints_add_up(spark):
     assert list(got) == [p[1], p[3], 1.0]
 
 
+def test_fingerprints_of_many_equal_rows(spark):
+    text = F.repeat(F.lit("x "), 1000).alias("text")
+    many = fingerprints.fingerprints(spark.range(2200).select(F.lit(None).alias("id"), text))
+    one = fingerprints.fingerprints(spark.range(1).select(F.lit(None).alias("id"), text))
+    got = many.groupBy("fingerprint").count().collect()
+    assert [(r["fingerprint"], r["count"]) for r in got] == [(one.first().fingerprint, 2200)]
+
+
 def test_next_document_wraps_around(docs):
     rows = {r.doc_id: r.next_id for r in fingerprints.with_next(docs).collect()}
     assert [rows[i] for i in (1, 2, 6, 8, None)] == [2, 3, 7, 1, None]
