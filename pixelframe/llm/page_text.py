@@ -5,7 +5,7 @@ page of the host. Tags with equal vectors form an equivalence class. Classes tha
 page and hold both ends of their elements are valid; nested in each other they are the host's
 template. A page's text lies in the slots between template tags. Slots inside menus, headers,
 footers, adverts, forms and the like are dropped, and where the template has an article or main
-element only the slots within it count. Vectors are compared as sums of random page numbers, so
+element only the slots within it count, on pages that have one with text. Vectors are compared as sums of random page numbers, so
 no host's pages are ever gathered in one place.
 """
 
@@ -31,10 +31,12 @@ _CLASS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 _OUTSIDE = {"nav", "header", "footer", "aside", "form", "head", "select", "button", "menu",
             "dialog"}
 _OUTSIDE_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|side|footer|"
+    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|side|footer|"
     r"header|cookies?|consent|notice|comments?|respond|share|social|related|breadcrumbs?|popup|"
     r"newsletter|subscribe)(?:$|[\s_-])", re.I)
 _INSIDE = {"article", "main"}
+#: Elements that hold a whole page or a heading, whatever their class.
+_KEPT = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr", "label"}
@@ -89,22 +91,22 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("tag")).alias("template"))
 
 
-def main_text(page: str, template: set[str]) -> str:
-    """The text of the slots that belong to the article, a line for each block."""
-    focus = {t for t in template if t.split(".")[0] in _INSIDE}
+def _lines(page: str) -> list[tuple[str, bool]]:
+    """(line, whether it lies in an article or main element) of each block outside menus etc."""
     blocks, words, open_tags = [], [], []
     outside = inside = 0
     for text, name, closing, label in _parts(page):
-        if text and not outside and (inside or not focus):
+        if text and not outside:
             words.append(text)
         if name and name not in _INLINE and words:
-            blocks.append("".join(words))
+            blocks.append(("".join(words), inside > 0))
             words = []
         if not name or name in _VOID:
             continue
         if not closing:
-            away = name in _OUTSIDE and not (name == "header" and inside) or bool(
-                label and _OUTSIDE_CLASS.search(label))
+            kept = name in _KEPT or name == "header" and inside
+            away = not kept and (name in _OUTSIDE or bool(
+                label and _OUTSIDE_CLASS.search(label)))
             within = name in _INSIDE
             if away or within or outside or name not in _INLINE and name != "p":
                 open_tags.append((name, away, within))
@@ -115,9 +117,17 @@ def main_text(page: str, template: set[str]) -> str:
                 outside, inside = outside - away, inside - within
                 if last == name:
                     break
-    blocks.append("".join(words))
-    lines = (" ".join(html.unescape(b).split()) for b in blocks)
-    return "\n".join(x for x in lines if x)
+    blocks.append(("".join(words), inside > 0))
+    lines = ((" ".join(html.unescape(b).split()), *where) for b, *where in blocks)
+    return [x for x in lines if x[0]]
+
+
+def main_text(page: str, template: set[str]) -> str:
+    """The text of the slots that belong to the article, a line for each block."""
+    lines = _lines(page)
+    if any(t.split(".")[0] in _INSIDE for t in template) and any(inside for _, inside in lines):
+        lines = [x for x in lines if x[1]]
+    return "\n".join(line for line, _ in lines)
 
 
 def _extracted(batches):

@@ -229,3 +229,16 @@ def test_page_text(spark):
         "page_id bigint, url string, html string")
     rows = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
     assert rows[1] == "Head & 1\nBody 1 text\nMore" and rows[9] == ""
+
+
+def test_page_text_of_wrappers_headings_and_older_layouts(spark):
+    # Made up: nine pages with an article, and one of an older layout without.
+    page = ('<body class="home has-sidebar"><div class="sidebar">side</div><article>'
+            '<header class="entry-header"><h1>Head {0}</h1></header><h2 id="related-work">Related'
+            '</h2><p>Body {0}</article>after</body>')
+    table = spark.createDataFrame(
+        [(i, f"http://h/{i}", page.format(i)) for i in range(9)]
+        + [(9, "http://h/9", "<body><div>Old text</div></body>")],
+        "page_id bigint, url string, html string")
+    rows = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
+    assert rows[1] == "Head 1\nRelated\nBody 1" and rows[9] == "Old text"
