@@ -1,9 +1,11 @@
 """The main text of web pages, from templates deduced across the pages of a host.
 
-Every tag, told apart by name and class, has an occurrence vector: how often it stands in each
-page of the host. Tags with equal vectors form an equivalence class. Classes that occur in every
-page and hold both ends of their elements are valid; nested in each other they are the host's
-template. A page's text lies in the slots between template tags. Slots inside menus, headers,
+Every tag, told apart by name and class, and every line of text, told apart by the elements around
+it, has an occurrence vector: how often it stands in each page of the host. Those with equal vectors
+form an equivalence class. Classes that occur in nearly every page are the host's template; of their
+tags only those count that come with their end. A line stands in no more pages than the elements
+around it, so the template is nested. A page's text lies in the slots between: template lines
+outside an article are dropped, unless the page has no others. Slots inside menus, headers,
 footers, adverts, forms and the like are dropped, and where the template has an article or main
 element only the slots within it count, on pages that have one with text. Vectors are compared as sums of random page numbers, so
 no host's pages are ever gathered in one place.
@@ -14,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,12 +60,19 @@ def _parts(page: str):
     yield re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest), "", False, ""
 
 
+def _token(line: str, path: str) -> str:
+    """What stands for a line of text among the tags of a template."""
+    return "=" + blake2b(f"{path} {line}".encode(), digest_size=8).hexdigest()
+
+
 def _tags(batches):
     for batch in batches:
         rows = {"row": [], "tag": [], "times": []}
         for i, page in enumerate(batch.column("html").to_pylist()):
             counts = Counter(("/" if closing else "") + name + (f".{label}" if label else "")
                              for _, name, closing, label in _parts(page or "") if name)
+            counts.update(_token(line, path) for line, inside, path in _lines(page or "")
+                          if not inside)
             rows["row"] += [i] * len(counts)
             rows["tag"] += counts.keys()
             rows["times"] += counts.values()
@@ -74,32 +84,33 @@ def _tags(batches):
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the tags of the valid equivalence classes of each host of
-    ``pages(host, url, html)``."""
+    """(host, template): the tags and lines of the valid equivalence classes of each host of
+    ``pages(host, url, html)``. A host with one page has no template lines."""
     marked = pages.select("host", "html", F.pmod(F.xxhash64("html", "url"), F.lit(
         1 << 31)).alias("mark"))
     tags = marked.mapInArrow(_tags, "host string, mark bigint, tag string, times bigint")
     vectors = written(tags.groupBy("host", "tag").agg(
-        F.sum(F.col("mark") * F.col("times")).alias("vector"), F.count("*").alias("pages")),
-        "vectors")
+        F.sum(F.col("mark") * F.col("times")).alias("vector"), F.count("*").alias("pages")).where(
+        "pages > 1 or tag not like '=%'"), "vectors")
     sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     classes = vectors.join(sizes, "host").where("pages >= 0.9 * all_pages").groupBy(
         "host", "vector").agg(F.collect_set("tag").alias("tags"))
-    ends = F.filter("tags", lambda t: ~t.startswith("/") & F.array_contains("tags", F.concat(
-        F.lit("/"), F.substring_index(t, ".", 1))))
+    ends = F.filter("tags", lambda t: t.startswith("=") | ~t.startswith("/") & F.array_contains(
+        "tags", F.concat(F.lit("/"), F.substring_index(t, ".", 1))))
     return classes.select("host", F.explode(ends).alias("tag")).groupBy("host").agg(
         F.array_sort(F.collect_set("tag")).alias("template"))
 
 
-def _lines(page: str) -> list[tuple[str, bool]]:
-    """(line, whether it lies in an article or main element) of each block outside menus etc."""
+def _lines(page: str) -> list[tuple[str, bool, str]]:
+    """(line, whether it lies in an article or main element, the nearest elements around it) of
+    each block outside menus etc."""
     blocks, words, open_tags = [], [], []
     outside = inside = 0
     for text, name, closing, label in _parts(page):
         if text and not outside:
             words.append(text)
         if name and name not in _INLINE and words:
-            blocks.append(("".join(words), inside > 0))
+            blocks.append(("".join(words), inside > 0, "/".join(x[0] for x in open_tags[-4:])))
             words = []
         if not name or name in _VOID:
             continue
@@ -117,7 +128,7 @@ def _lines(page: str) -> list[tuple[str, bool]]:
                 outside, inside = outside - away, inside - within
                 if last == name:
                     break
-    blocks.append(("".join(words), inside > 0))
+    blocks.append(("".join(words), inside > 0, "/".join(x[0] for x in open_tags[-4:])))
     lines = ((" ".join(html.unescape(b).split()), *where) for b, *where in blocks)
     return [x for x in lines if x[0]]
 
@@ -125,9 +136,10 @@ def _lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str, template: set[str]) -> str:
     """The text of the slots that belong to the article, a line for each block."""
     lines = _lines(page)
-    if any(t.split(".")[0] in _INSIDE for t in template) and any(inside for _, inside in lines):
+    if any(t.split(".")[0] in _INSIDE for t in template) and any(x[1] for x in lines):
         lines = [x for x in lines if x[1]]
-    return "\n".join(line for line, _ in lines)
+    own = [x for x in lines if x[1] or _token(x[0], x[2]) not in template]
+    return "\n".join(x[0] for x in own or lines)
 
 
 def _extracted(batches):

@@ -242,3 +242,17 @@ def test_page_text_of_wrappers_headings_and_older_layouts(spark):
         "page_id bigint, url string, html string")
     rows = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
     assert rows[1] == "Head 1\nRelated\nBody 1" and rows[9] == "Old text"
+
+
+def test_page_text_without_the_lines_that_all_pages_share(spark):
+    # Made up: a menu and a notice in plain containers, and a host with a page that has no more.
+    page = ('<body><div class="box"><ul><li>Home<li>News</ul>All rights kept</div>'
+            '<div class="text"><p>Body {0}<p>Home</div></body>')
+    table = spark.createDataFrame(
+        [(i, f"http://h/{i}", page.format(i)) for i in range(5)]
+        + [(7, "http://one/", page.format(7))]
+        + [(i, f"http://same/{i}", "<body><p>Same") for i in (8, 9)],
+        "page_id bigint, url string, html string")
+    rows = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
+    assert rows[1].split("\n")[0] == "Body 1" and "News" not in rows[1] and "kept" not in rows[1]
+    assert rows[7] == "Home\nNews\nAll rights kept\nBody 7\nHome" and rows[9] == "Same"
