@@ -128,8 +128,12 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a window of a benchmark text."""
-    hits = contaminated_words(docs, benchmark, window).select(
+    """``docs`` without the documents that hold ``window`` consecutive words of a benchmark text.
+
+    Shorter benchmark texts, such as a single number, would fit too many documents by chance.
+    """
+    full = benchmark.where(F.size(word_list(ascii_lower(F.col("text")))) >= window)
+    hits = contaminated_words(docs, full, window).select(
         F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("id")) & (
         F.xxhash64("text") == F.col("key")), "left_anti")
