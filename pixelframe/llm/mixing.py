@@ -60,10 +60,15 @@ def _copies(most: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "order"], ascending=[False, True], kind="stable")
         copies, owed = np.zeros(len(rows), np.int64), 0.0
-        for i, (size, rate) in enumerate(zip(rows["size"].tolist(), rows["rate"].tolist())):
+        after = rows["size"].sum() - rows["size"].cumsum()
+        for i, (size, rate, rest) in enumerate(zip(
+                rows["size"].tolist(), rows["rate"].tolist(), after.tolist())):
             owed += size * rate
             if size:
-                copies[i] = min(most, max(0, int(owed / size + 0.5)))
+                due = owed + rate * rest
+                # First what the shorter texts can still balance, then the nearest.
+                copies[i] = min(range(most + 1), key=lambda n: (
+                    max(0.0, n * size - due, due - n * size - most * rest), abs(owed - n * size)))
                 owed -= size * copies[i]
         return rows[["doc_id", "size", "source_size", "target"]].assign(copies=copies)
     return run

@@ -54,6 +54,13 @@ def test_contamination(spark, docs, empty):
     assert none.agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_short_benchmark_texts_drop_no_documents(spark, docs):
+    items = spark.createDataFrame([(1, " ".join(WORDS[100:110])), (2, "one"), (3, "w300 w301")],
+                                  "item_id bigint, text string")
+    kept = decontamination.without_benchmark(docs, items).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["4", "5", "6", "7", "7", "8", "None"]
+
+
 def test_repeated_passages(docs, empty):
     rows = {r.doc_id: r.text for r in repeated_lines.without_repeated_passages(docs).collect()}
     assert rows[1] == LONG and rows[2] == "" and rows[4] == DOCS[3][1] and rows[5] is None
@@ -129,6 +136,15 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, mixing.mix_sources(table).collect()))
 
 
+def test_mix_balances_a_text_that_outweighs_all_others(spark):
+    table = spark.createDataFrame(
+        [(0, "x " * 16_000, "a"), (-1, "x " * 17_597, "b")] + [
+            (i, "x x x", "a") for i in range(1, 2000)], "doc_id bigint, text string, source string")
+    target, taken = mixing.mix_sources(table).where("source_size = 21997").agg(
+        F.max("target"), F.sum(F.col("copies") * F.col("size"))).first()
+    assert abs(taken - target) <= 3
+
+
 def test_quality_rules(spark):
     good, bad = "Some plain words that differ, {} in all.", "BUY!!! $$$ {} ***"
     table = spark.createDataFrame(
