@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    decontamination, fingerprints, mixing, near_duplicates, page_text, quality, repeated_lines,
-    surrogates, url_filter, web_archive,
+    decontamination, fingerprints, license_scan, mixing, near_duplicates, page_text, periodic_runs,
+    quality, repeated_lines, surrogates, url_filter, vector_clusters, web_archive,
 )
 from .common import written
 
@@ -116,3 +116,51 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of web archives written from the pages, as read back."""
     return web_archive.archive_round_trip(_table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or carries, and where it first and last names one."""
+    found = license_scan.license_notices(_table(spark, folder, "documents"))
+    named = F.transform("places", lambda p: p["label"])
+    carried = F.transform("notices", lambda n: n["label"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    starts = F.transform("places", lambda p: p["word"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, carried)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform(
+            "notices", lambda n: n["containment"])), F.lit(0.0))).alias("score"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic stretches of each document: how many, the longest, and digests of all."""
+    found = periodic_runs.with_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias(
+            "start"), F.col("longest.length").alias("length"), (-F.col("longest.period")).alias(
+            "period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str, scale: int = 256) -> DataFrame:
+    """Forty clusters of the 64-component embeddings, whose components count in 1/256 steps."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    finite = F.forall("embedding", lambda x: F.abs(x) * scale < 2**62)
+    points = _table(spark, folder, "embeddings").select(
+        "vec_id", F.when(finite, steps).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    assigned, centroids = vector_clusters.cluster_vectors(
+        points, 64, [drawn.isNull(), drawn], k=40, rounds=5)
+    digests = centroids.select("cluster", F.sha2(F.array_join(F.transform(
+        "centroid", lambda x: x.cast("string")), ","), 256).alias("centroid_sha256"))
+    return vector_clusters.with_inertia(assigned).join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
