@@ -69,25 +69,31 @@ def image_array(height: int, width: int, channels: int, data: bytes) -> np.ndarr
 
 
 OUTPUT_ROWS = 1024
+OUTPUT_BYTES = 32 << 20
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Input batches cut into slices of at most OUTPUT_ROWS rows, bounding output size
-    (flattened floats are four times the bytes of the pixels they come from)."""
+def _slices(batches: Iterator[pa.RecordBatch], row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Input batches cut into slices of at most OUTPUT_ROWS rows, and of OUTPUT_BYTES where each
+    output row takes ``row_bytes`` (flattened floats are four times the bytes of their pixels)."""
+    rows = min(OUTPUT_ROWS, max(1, OUTPUT_BYTES // max(row_bytes, 1)))
     for batch in batches:
-        for start in range(0, batch.num_rows, OUTPUT_ROWS):
-            yield batch.slice(start, OUTPUT_ROWS)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
-def _image_op(fn: Callable[[np.ndarray], np.ndarray]):
+def _image_op(fn: Callable[[np.ndarray], np.ndarray], row_bytes: int = 0):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, row_bytes):
             hs = batch.column("height").to_pylist()
             ws = batch.column("width").to_pylist()
             cs = batch.column("channels").to_pylist()
             ds = batch.column("data").to_pylist()
             oh, ow, oc, od = [], [], [], []
             for h, w, c, d in zip(hs, ws, cs, ds):
+                if d is None:
+                    for values in (oh, ow, oc, od):
+                        values.append(None)
+                    continue
                 out = np.ascontiguousarray(fn(image_array(h, w, c, d)))
                 oh.append(out.shape[0])
                 ow.append(out.shape[1])
@@ -104,20 +110,21 @@ def _image_op(fn: Callable[[np.ndarray], np.ndarray]):
     return run
 
 
-def _map_images(df: DataFrame, fn, keep: tuple[str, ...]) -> DataFrame:
+def _map_images(df: DataFrame, fn, keep: tuple[str, ...], row_bytes: int = 0) -> DataFrame:
+    """Apply ``fn`` to every image; rows without data stay without."""
     ship_package(df.sparkSession)
     keep_cols = [c for c in keep if c in df.columns]
     schema = T.StructType(list(df.select(*keep_cols).schema.fields) + [
         T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
         T.StructField("channels", T.IntegerType()), T.StructField("data", T.BinaryType())])
     return df.select(*keep_cols, "height", "width", "channels", "data").mapInArrow(
-        _image_op(fn), schema)
+        _image_op(fn, row_bytes), schema)
 
 
 def resize_images(df: DataFrame, height: int, width: int,
                   keep: tuple[str, ...] = ("path", "batch_id")) -> DataFrame:
     """Stretch every image to height x width by nearest neighbour, keeping its channels."""
-    return _map_images(df, lambda img: resize_array(img, height, width), keep)
+    return _map_images(df, lambda img: resize_array(img, height, width), keep, 4 * height * width)
 
 
 def convert_color(df: DataFrame, mode: str = "RGB",
@@ -133,13 +140,14 @@ def prepare_images(df: DataFrame, height: int, width: int, mode: str = "RGB",
     """Convert and resize in one pass (the two orders give the same pixels)."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {sorted(MODES)}")
-    return _map_images(df, lambda img: resize_array(convert_array(img, mode), height, width), keep)
+    return _map_images(df, lambda img: resize_array(convert_array(img, mode), height, width), keep,
+                       height * width * MODES[mode])
 
 
 def _flatten_op(height: int, width: int, mode: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = height * width * MODES[mode]
-        for batch in _slices(batches):
+        for batch in _slices(batches, 4 * size):
             hs = batch.column("height").to_pylist()
             ws = batch.column("width").to_pylist()
             cs = batch.column("channels").to_pylist()

@@ -1,7 +1,7 @@
 """Ingest jobs: raw pixel lines, the wide pixel table and landed photos into example tables.
 
 Each function takes a session and the folder holding the stored tables and returns a lazy
-DataFrame; nothing runs until the caller acts on it.
+DataFrame; nothing but writes and the decoding of JPEGs runs until the caller acts on it.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def grid_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_photos(spark: SparkSession, base_dir: str) -> DataFrame:
-    return photos.decode_photos(photo_contents(spark, base_dir))
+    return photos.decode_files(photo_contents(spark, base_dir))
 
 
 def photo_images(spark: SparkSession, base_dir: str) -> DataFrame:

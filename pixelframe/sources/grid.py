@@ -25,9 +25,10 @@ def read_pixel_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read wide pixel CSV files with a header; every column is an int unless a schema is given.
 
     Names come from the header, and a field that is no whole number becomes null, so that the row can
-    be quarantined. The path from the ``incoming`` folder on becomes the ``source`` column.
+    be quarantined. The path from the ``incoming`` folder on becomes the ``source`` column. All
+    files must have their columns in the same order: reading one that has not fails.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("enforceSchema", False)
     if schema is not None:
         df = reader.schema(schema).csv(path)
         return df.select(landing_path().alias("source"), *df.columns)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .png import JPEG_SIGNATURE, UndecodableImage, decode_png
+from .jpeg import decode_jpegs, is_jpeg
+from .png import UndecodableImage, decode_png
 
 DECODED_SCHEMA = (
     "path string, batch_id bigint, length bigint, status string, "
@@ -66,8 +67,6 @@ def _decode(content: bytes | None) -> tuple:
     if not content:
         return 0, "empty", None, None, None, None
     try:
-        if content.startswith(JPEG_SIGNATURE):
-            raise UndecodableImage("JPEG decoding is not available")
         return len(content), "ok", *decode_png(content)
     except UndecodableImage:
         return len(content), "undecodable", None, None, None, None
@@ -96,7 +95,9 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def decode_photos(files: DataFrame) -> DataFrame:
-    """Judge and decode every file: one row per file with its status and, if 'ok', its pixels.
+    """Judge and decode every PNG: one row per file with its status and, if 'ok', its pixels.
+
+    Works on tables and streams. Other files, JPEGs too, are 'undecodable'.
 
     status is 'ok', 'empty' (no bytes) or 'undecodable'. data holds height*width*channels
     bytes, rows top to bottom, pixels left to right, channels R, G, B, A (grey: one byte).
@@ -105,6 +106,18 @@ def decode_photos(files: DataFrame) -> DataFrame:
     return files.select("path", "batch_id", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """``decode_photos`` for a table of PNG and JPEG files, told apart by their bytes.
+
+    Writes the JPEGs to the scratch folder, if there are any.
+    """
+    files = files.select("path", "batch_id", "content")
+    jpeg = F.coalesce(is_jpeg(F.col("content")), F.lit(False))
+    if files.where(jpeg).isEmpty():
+        return decode_photos(files)
+    return decode_photos(files.where(~jpeg)).unionByName(decode_jpegs(files.where(jpeg)))
+
+
 def photo_images(decoded: DataFrame) -> DataFrame:
     """The image table of decodable files, keyed by path."""
     return decoded.where(F.col("status") == "ok").select(
