@@ -4,8 +4,9 @@ Every tag, told apart by name and class, and every line of text, told apart by t
 it, has an occurrence vector: how often it stands in each page of the host. Those with equal vectors
 form an equivalence class. Classes that occur in nearly every page are the host's template; of their
 tags only those count that come with their end. A line stands in no more pages than the elements
-around it, so the template is nested. A page's text lies in the slots between: template lines
-outside an article are dropped, unless the page has no others. Slots inside menus, headers,
+around it, so the template is nested. A page's text lies in its slots, the elements that also hold
+lines of the page's own: a heading or sentence that all pages share stays beside them, while an
+element outside an article with template lines alone is dropped, unless the page has no others. Slots inside menus, headers,
 footers, adverts, forms and the like are dropped, and where the template has an article or main
 element only the slots within it count, on pages that have one with text. Vectors are compared as sums of random page numbers, so
 no host's pages are ever gathered in one place.
@@ -28,21 +29,27 @@ from .url_filter import host_of
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?"
-    r"(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
+    r"(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>|<[!?][^>]*>",
     re.I | re.S)
 _CLASS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _OUTSIDE = {"nav", "header", "footer", "aside", "form", "head", "select", "button", "menu",
             "dialog"}
-_OUTSIDE_CLASS = re.compile(
-    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|side|footer|"
-    r"header|cookies?|consent|notice|comments?|respond|share|social|related|breadcrumbs?|popup|"
-    r"newsletter|subscribe)(?:$|[\s_-])", re.I)
+#: Class names of what surrounds an article, alone or with words that only tell where it stands.
+_AROUND = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
+           "comment", "comments", "consent", "cookie", "cookies", "footer", "header", "menu", "nav",
+           "navbar", "navigation", "newsletter", "notice", "popup", "promo", "respond", "share",
+           "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+_PLACE = {"area", "bar", "block", "bottom", "box", "container", "form", "global", "inner", "item",
+          "left", "links", "list", "main", "page", "primary", "right", "section", "site", "slot",
+          "top", "widget", "wrapper"}
 _INSIDE = {"article", "main"}
 #: Elements that hold a whole page or a heading, whatever their class.
 _KEPT = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr", "label"}
+#: Elements that hold one block.
+_SINGLE = {"p", "li", "dt", "dd", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
          "track", "wbr"}
 
@@ -60,6 +67,12 @@ def _parts(page: str):
     yield re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest), "", False, ""
 
 
+def _surrounds(label: str) -> bool:
+    """Whether a class list, id or role has a name for something beside the article."""
+    names = (set(re.split("[-_]+", name)) - {""} for name in label.lower().split())
+    return any(parts & _AROUND and parts <= _AROUND | _PLACE for parts in names)
+
+
 def _token(line: str, path: str) -> str:
     """What stands for a line of text among the tags of a template."""
     return "=" + blake2b(f"{path} {line}".encode(), digest_size=8).hexdigest()
@@ -71,7 +84,7 @@ def _tags(batches):
         for i, page in enumerate(batch.column("html").to_pylist()):
             counts = Counter(("/" if closing else "") + name + (f".{label}" if label else "")
                              for _, name, closing, label in _parts(page or "") if name)
-            counts.update(_token(line, path) for line, inside, path in _lines(page or "")
+            counts.update(_token(line, path) for line, inside, path, _ in _lines(page or "")
                           if not inside)
             rows["row"] += [i] * len(counts)
             rows["tag"] += counts.keys()
@@ -101,34 +114,45 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("tag")).alias("template"))
 
 
-def _lines(page: str) -> list[tuple[str, bool, str]]:
-    """(line, whether it lies in an article or main element, the nearest elements around it) of
-    each block outside menus etc."""
+def _lines(page: str) -> list[tuple[str, bool, str, int]]:
+    """(line, whether it lies in an article or main element, the nearest elements around it, the
+    number of its box) of each block outside menus etc.
+
+    A box is the nearest element around a line that can hold several blocks.
+    """
     blocks, words, open_tags = [], [], []
-    outside = inside = 0
+    outside = inside = opened = 0
+
+    def end_block() -> None:
+        box = next((x[3] for x in reversed(open_tags) if x[0] not in _SINGLE), 0)
+        blocks.append(("".join(words), inside > 0, "/".join(x[0] for x in open_tags[-4:]), box))
+        words.clear()
+
     for text, name, closing, label in _parts(page):
         if text and not outside:
             words.append(text)
+        if name == "br":
+            words.append(" ")
+            continue
         if name and name not in _INLINE and words:
-            blocks.append(("".join(words), inside > 0, "/".join(x[0] for x in open_tags[-4:])))
-            words = []
+            end_block()
         if not name or name in _VOID:
             continue
         if not closing:
             kept = name in _KEPT or name == "header" and inside
-            away = not kept and (name in _OUTSIDE or bool(
-                label and _OUTSIDE_CLASS.search(label)))
+            away = not kept and (name in _OUTSIDE or _surrounds(label))
             within = name in _INSIDE
             if away or within or outside or name not in _INLINE and name != "p":
-                open_tags.append((name, away, within))
+                opened += 1
+                open_tags.append((name, away, within, opened))
                 outside, inside = outside + away, inside + within
         elif any(x[0] == name for x in open_tags):
             while True:
-                last, away, within = open_tags.pop()
+                last, away, within, _ = open_tags.pop()
                 outside, inside = outside - away, inside - within
                 if last == name:
                     break
-    blocks.append(("".join(words), inside > 0, "/".join(x[0] for x in open_tags[-4:])))
+    end_block()
     lines = ((" ".join(html.unescape(b).split()), *where) for b, *where in blocks)
     return [x for x in lines if x[0]]
 
@@ -138,7 +162,8 @@ def main_text(page: str, template: set[str]) -> str:
     lines = _lines(page)
     if any(t.split(".")[0] in _INSIDE for t in template) and any(x[1] for x in lines):
         lines = [x for x in lines if x[1]]
-    own = [x for x in lines if x[1] or _token(x[0], x[2]) not in template]
+    slots = {x[3] for x in lines if x[1] or _token(x[0], x[2]) not in template}
+    own = [x for x in lines if x[3] in slots]
     return "\n".join(x[0] for x in own or lines)
 
 
