@@ -22,8 +22,9 @@ _MALE, _FEMALE = r"(?:Mr|Herr|Señor|г-н)", r"(?:Mrs|Ms|Miss|Frau|Mme|Señora|
 _TITLED = rf"^(?:{_MALE}|{_FEMALE})\.? "
 #: What counts as an entity, by kind; the first kind that fits at a place wins.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,128}|AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})"
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,128}|AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-"
+              r"[A-Za-z0-9]{20,128})"
               r"(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"
                r"(?![\p{L}\p{N}])",
@@ -34,6 +35,8 @@ PATTERNS = {
     "security": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "name": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
+#: Beginnings that tell the kind of an entity: dialling codes, key prefixes, account countries.
+_KEPT = r"^(?:\+\d{1,3}(?=[ .(-])|AKIA|gh[pousr]_|sk-|[A-Z]{2}(?=\d{2}))"
 ENTITY = "(?:" + "|".join(PATTERNS.values()).replace("([ -]?)", "[ -]?") + ")"
 
 _LATIN = ["bel", "cor", "dan", "fen", "gar", "hol", "kel", "lor", "mar", "nel", "por", "ren",
@@ -95,14 +98,14 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             F.regexp_extract(entity, r"^[^@]+", 0))
         octets = F.transform(F.split(entity, r"\."), lambda _, i: F.pmod(
             F.xxhash64(digest, i), F.lit(256)).cast("string"))
-        country = F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0))
+        kept = F.length(F.regexp_extract(entity, _KEPT, 0))
         return (F.when(entity.contains("@"), F.concat(
             _like(local, digest, alphabet, digits), F.lit("@"),
             _pick(["example.com", "example.net", "example.org"], digest, F.lit(-1))))
             .when(entity.rlike(_TITLED), _name(entity, lambda word: _stem(word, key, attempt)))
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array_join(octets, "."))
             .when(entity.rlike("^[0-9a-fA-F]{32,}$"), _like(entity, digest, "abcdef", digits))
-            .otherwise(_like(entity, digest, alphabet, country)))
+            .otherwise(_like(entity, digest, alphabet, kept)))
     return let(seed, build)
 
 
@@ -143,10 +146,29 @@ def _settled_names(names: DataFrame, key: str) -> DataFrame:
             F.col("entity"), lambda word: F.element_at("stems", word)).alias("surrogate"))
 
 
+def _is_entity(found: Column) -> Column:
+    """Whether what fits a pattern is one: long numbers are cards only if their check digit fits."""
+    digits = F.reverse(F.regexp_replace(found, "[ -]", ""))
+    total = F.aggregate(F.transform(F.split(digits, ""), lambda c, i: F.when(
+        i % 2 == 0, c.try_cast("int")).otherwise(
+        2 * c.try_cast("int") - F.when(c >= "5", 9).otherwise(0))), F.lit(0), lambda a, x: a + x)
+    return ~found.rlike(r"^\d[\d -]{12,}$") | (total % 10 == 0)
+
+
+def _mentions(found: Column, new: Column) -> Column:
+    """(old, new) of each word of the titled names in ``found``, to change bare mentions too."""
+    pairs = F.flatten(F.transform(F.arrays_zip(found.alias("old"), new.alias("new")), lambda e: F.when(
+        e["old"].rlike(_TITLED), F.slice(F.arrays_zip(F.split(e["old"], " ").alias("old"), F.split(
+            e["new"], " ").alias("new")), 2, 2)).otherwise(
+        F.array().cast("array<struct<old:string,new:string>>"))))
+    return F.array_distinct(pairs)
+
+
 def surrogate_table(docs: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) of all distinct entities in ``docs.text``; no surrogate is used twice."""
     found = written(docs.select(F.explode(F.regexp_extract_all(
-        "text", F.lit(f"({ENTITY})"), F.lit(1))).alias("entity")).distinct(), "entities")
+        "text", F.lit(f"({ENTITY})"), F.lit(1))).alias("entity")).where(_is_entity(
+            F.col("entity"))).distinct(), "entities")
     named = F.col("entity").rlike(_TITLED)
     others = found.where(~named)
     table = _settled(others, others.select(F.col("entity").alias("surrogate")),
@@ -159,27 +181,35 @@ def surrogate_table(docs: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced, and ``n_entities``, how many there were.
 
-    Null and empty texts stay as they are, and so does all text between entities. ``n_chars``,
+    Null and empty texts stay as they are, and so does all text between entities, except that the
+    words of a name found with its title change wherever the text repeats them. ``n_chars``,
     where present, follows the new text. ``key`` decides the surrogates; keep it secret.
     """
     table = surrogate_table(docs, key)
     redrawn = written(table.where(F.col("surrogate") != surrogate(
         F.col("entity"), key, F.lit(0))), "redrawn")
     entities = F.regexp_extract_all("text", F.lit(f"({ENTITY})"), F.lit(1))
-    special = docs.select("doc_id", F.xxhash64("text").alias("of"), F.explode(
-        entities).alias("entity")).join(redrawn, "entity").groupBy("doc_id", "of").agg(
+    special = docs.select("doc_id", F.xxhash64("text").alias("__of"), F.explode(
+        entities).alias("entity")).join(redrawn, "entity").groupBy("doc_id", "__of").agg(
         F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("__drawn"))
     special = written(special, "redrawn").withColumnRenamed("doc_id", "__id")
     docs_with = docs.join(special, F.col("doc_id").eqNullSafe(F.col("__id")) & (
-        F.xxhash64("text") == F.col("of")), "left").select(*docs.columns, "__drawn")
-    new = F.transform("__found", lambda e: F.coalesce(
-        F.try_element_at("__drawn", e), surrogate(e, key, F.lit(0))))
-    pieces = F.zip_with(F.split("text", ENTITY), F.array_append(new, F.lit("")),
+        F.xxhash64("text") == F.col("__of")), "left").select(*docs.columns, "__drawn")
+    new = F.transform("__found", lambda e: F.when(_is_entity(e), F.coalesce(
+        F.try_element_at("__drawn", e), surrogate(e, key, F.lit(0)))).otherwise(e))
+    pieces = F.zip_with(F.split("text", ENTITY), F.array_append("__new", F.lit("")),
                         lambda between, entity: F.concat(between, entity))
+    titled = F.exists("__found", lambda e: e.rlike(_TITLED))
+    text = F.when(titled, F.aggregate(
+        _mentions(F.col("__found"), F.col("__new")), F.array_join(pieces, ""),
+        lambda text, word: F.regexp_replace(
+            text, F.concat(F.lit(r"(?<![\p{L}\p{N}])"), word["old"], F.lit(r"(?![\p{L}\p{N}])")),
+            word["new"]))).otherwise(F.array_join(pieces, ""))
     out = docs_with.withColumn("__found", F.coalesce(entities, F.array().cast("array<string>")))
-    out = out.withColumn("text", F.when(F.size("__found") > 0, F.array_join(pieces, "")).otherwise(
-        F.col("text"))).withColumn("n_entities", F.size("__found").cast("bigint"))
+    out = out.withColumn("__new", new).withColumn("text", F.when(F.size("__found") > 0, text).otherwise(
+        F.col("text"))).withColumn("n_entities", F.size(F.filter("__found", _is_entity)).cast(
+        "bigint"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("n_entities") > 0, F.length("text").cast(
             docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns, "n_entities")
+    return out.select(*[c for c in docs.columns if c != "n_entities"], "n_entities")
