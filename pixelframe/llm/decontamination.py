@@ -134,6 +134,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """
     full = benchmark.where(F.size(word_list(ascii_lower(F.col("text")))) >= window)
     hits = contaminated_words(docs, full, window).select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("id")) & (
-        F.xxhash64("text") == F.col("key")), "left_anti")
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("__id")) & (
+        F.xxhash64("text") == F.col("__key")), "left_anti")

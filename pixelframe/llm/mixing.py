@@ -70,20 +70,21 @@ def _copies(most: int):
                 copies[i] = min(range(most + 1), key=lambda n: (
                     max(0.0, n * size - due, due - n * size - most * rest), abs(owed - n * size)))
                 owed -= size * copies[i]
-        return rows[["doc_id", "size", "source_size", "target"]].assign(copies=copies)
+        return rows[["doc_id", "text_key", "size", "source_size", "target"]].assign(copies=copies)
     return run
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """(doc_id, size, source_size, target, copies) of every row of ``docs(doc_id, text, source)``.
+    """(doc_id, text_key, size, source_size, target, copies) of every row of
+    ``docs(doc_id, text, source)``.
 
     Sources in order of code point, null last, weigh ``weights`` in turn. ``copies`` is how often
     the mix takes the document, 0 to ``most``. Empty texts count no words and are not taken.
     Reruns give the same result.
     """
     ship_package(docs.sparkSession)
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")),
-                    "sizes")
+    sized = written(docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), word_count(
+        F.col("text")).alias("size")), "sizes")
     totals = written(sized.groupBy("source").agg(
         F.sum("size").alias("size"), F.count("*").alias("rows")), "sources")
     ordered = with_position(totals, [F.col("source").isNull(), "source"], name="place")
@@ -98,5 +99,21 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
         "order": order,
         "group": F.pmod(order, F.ceil(F.col("rows") / GROUP_ROWS))})
     return grouped.groupBy("source", "group").applyInPandas(
-        _copies(most), "doc_id bigint, size bigint, source_size bigint, target double, "
-                       "copies bigint")
+        _copies(most), "doc_id bigint, text_key bigint, size bigint, source_size bigint, "
+                       "target double, copies bigint")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
+                    most: int = 3) -> DataFrame:
+    """``docs`` with size, source_size, target and copies, as ``mix_sources`` gives them.
+
+    Columns of these names are replaced. Rows equal in doc_id and text share their copies evenly,
+    rounded to whole ones.
+    """
+    added = ["size", "source_size", "target", "copies"]
+    shares = written(mix_sources(docs, weights, most).groupBy(
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).agg(
+        *[F.max(c).alias(c) for c in added[:3]],
+        F.round(F.avg("copies")).cast("bigint").alias("copies")), "copies")
+    return docs.drop(*added).join(shares, F.col("doc_id").eqNullSafe(F.col("__id")) & (
+        F.xxhash64("text") == F.col("__key"))).drop("__id", "__key")

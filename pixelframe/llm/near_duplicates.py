@@ -322,9 +322,9 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     """
     apart = F.when((F.col("n_shingles") == 0) | F.col("component_id").isNull(), F.col("text_key"))
     kept = near_duplicates(docs, width, percent).where("kept").groupBy(
-        F.col("component_id").alias("kept_id"), apart.alias("apart")).agg(
-        F.min("text_key").alias("kept_key"))
+        F.col("component_id").alias("__kept_id"), apart.alias("apart")).agg(
+        F.min("text_key").alias("__kept_key"))
     keyed = docs.withColumn("__key", F.xxhash64("text"))
-    return keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                      & F.col("__key").eqNullSafe(F.col("kept_key")), "left_semi").dropDuplicates(
+    return keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id"))
+                      & F.col("__key").eqNullSafe(F.col("__kept_key")), "left_semi").dropDuplicates(
         ["doc_id", "__key"]).drop("__key")

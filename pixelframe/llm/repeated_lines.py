@@ -118,7 +118,7 @@ def _cut(text: str, spans: list[dict]) -> str:
 def _without_spans(columns: list[str]):
     def run(batches):
         for batch in batches:
-            spans = batch.column("spans")
+            spans = batch.column("__spans")
             rows = np.flatnonzero(spans.is_valid())
             if len(rows):
                 old = batch.column("text")
@@ -176,7 +176,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame
     ``n_chars``, where present, follows the new text.
     """
     found = written(repeated_passages(docs, min_words), "line-spans").select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "spans")
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"),
+        F.col("spans").alias("__spans"))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (
-        F.xxhash64("text") == F.col("__key")), "left").select(*docs.columns, "spans")
+        F.xxhash64("text") == F.col("__key")), "left").select(*docs.columns, "__spans")
     return joined.mapInArrow(_without_spans(docs.columns), docs.schema)
