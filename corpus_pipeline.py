@@ -38,8 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The number of copies of each document that brings the sources to their weights."""
-    return mixing.mix_sources(docs)
+    """Documents with the number of copies of each that brings the sources to their weights."""
+    return mixing.mixed_documents(docs)
 
 
 STAGES = [
