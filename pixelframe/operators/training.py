@@ -12,7 +12,8 @@ and safe under task retries:
    (grouped ``applyInArrow``; only the round's own rows are shuffled, one shard per task)
    and emits its weight change, moments and loss in fixed-size chunks.
 3. The driver merges the shard results in shard order. It receives 12 bytes per parameter and
-   worker each round, whatever the number of rows.
+   worker each round, whatever the number of rows. With ``merge_on='executors'`` the results are
+   merged there instead, chunk by chunk (``spread_state``), for networks too large for that.
    ``combine='sum'`` (default) adds every shard's whole change, so with synchronous rounds a
    round is worth as many Adam steps as sequential training over the same mini-batches;
    ``combine='normalized'`` adds the sum over shards of ``change / steps`` (the accumulated
@@ -29,6 +30,7 @@ from __future__ import annotations
 import json
 import time
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,7 @@ from . import network as nw
 from .layers import Network, features_matrix
 from ..session import ensure_checkpoint_dir, ship_package
 from .sampling import assign_batches
+from .spread_state import SpreadState
 
 
 @dataclass
@@ -62,8 +65,13 @@ class TrainConfig:
     chunk_size: int = 1 << 20
     #: Rounds of a single worker that run in one job; several workers merge after every round.
     rounds_per_job: int = 20
+    #: Where the workers' changes meet: 'driver' is quicker for small networks; with 'executors'
+    #: the driver gets none of them, whatever the network's size.
+    merge_on: str = "driver"
 
     def __post_init__(self):
+        if self.merge_on not in ("driver", "executors"):
+            raise ValueError("merge_on must be 'driver' or 'executors'")
         if self.combine not in ("sum", "normalized", "mean"):
             raise ValueError("combine must be 'sum', 'normalized' or 'mean'")
         if min(self.num_workers, self.window, self.batch_size, self.epochs) < 1:
@@ -221,6 +229,13 @@ def merge_shards(combine: str, deltas, ms, vs, rows):
     return delta, np.mean(ms, axis=0), np.mean(vs, axis=0)
 
 
+def _merge_chunk(part: list, combine: str):
+    """Merged change and moments of one chunk from its shards' rows, in shard order."""
+    return merge_shards(combine, *(np.stack([_vector(r[c]) for r in part])
+                                   for c in ("delta", "m", "v")),
+                        np.array([r["rows"] for r in part], np.float64))
+
+
 def _merged(rows, combine: str) -> list[dict]:
     """One row per chunk of the model, merged over the shards."""
     by_chunk: dict[int, list] = {}
@@ -230,11 +245,7 @@ def _merged(rows, combine: str) -> list[dict]:
     merged = []
     for chunk in sorted(by_chunk):
         part = sorted(by_chunk[chunk], key=lambda r: r["shard"])
-        delta, m_mean, v_mean = merge_shards(
-            combine, np.stack([_vector(r["delta"]) for r in part]),
-            np.stack([_vector(r["m"]) for r in part]),
-            np.stack([_vector(r["v"]) for r in part]),
-            np.array([r["rows"] for r in part], np.float64))
+        delta, m_mean, v_mean = _merge_chunk(part, combine)
         merged.append({"chunk": chunk, "shards": len(part),
                        "steps": max(r["steps"] for r in part),
                        "rows": int(sum(r["rows"] for r in part)),
@@ -382,7 +393,11 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
         rounds = sorted(schedule)
         # With one shard and the 'sum' or 'mean' rule the merge is the identity, so several
         # rounds can run in one job without changing any result.
-        alone = (cfg.num_workers == 1 and cfg.combine in ("sum", "mean")
+        spread = SpreadState(spark, params, m, v, t, cfg.chunk_size) \
+            if cfg.merge_on == "executors" else None
+        slots = list((shard_slots(spark, cfg.num_workers) or {
+            s: s for s in range(cfg.num_workers)}).values())
+        alone = (cfg.num_workers == 1 and cfg.combine in ("sum", "mean") and spread is None
                  and not (state_dir is not None and cfg.checkpoint_every))
         per_job = cfg.rounds_per_job if alone else 1
         done = 0
@@ -391,23 +406,29 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
             for group in (pending[i:i + per_job] for i in range(0, len(pending), per_job)):
                 round_started = time.perf_counter()
-                state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
-                                         v.astype(np.float32), t))
                 where = (F.col("round") == group[0]) if len(group) == 1 else \
                     F.col("round").between(group[0], group[-1])
-                per_shard = table.where(where).repartition(
-                    cfg.num_workers, "slot").groupBy("slot").applyInArrow(
-                    _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA)
-                collected = per_shard.collect()
-                merged = _merged(collected, cfg.combine)
-                state_bc.unpersist()
-                if not merged:
-                    continue
-                params = params + np.concatenate([r["delta"] for r in merged])
-                m = np.concatenate([r["m"] for r in merged])
-                v = np.concatenate([r["v"] for r in merged])
-                head = merged[0]
-                t += int(head["steps"])
+                if spread is not None:
+                    head = spread.advance(
+                        table.where(where), slots, lambda state, rows: _shard_fn(
+                            bare, SimpleNamespace(value=state), cfg, epoch)(None, rows),
+                        _SHARD_SCHEMA, lambda part: _merge_chunk(part, cfg.combine))
+                else:
+                    state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
+                                             v.astype(np.float32), t))
+                    per_shard = table.where(where).repartition(
+                        cfg.num_workers, "slot").groupBy("slot").applyInArrow(
+                        _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA)
+                    collected = per_shard.collect()
+                    merged = _merged(collected, cfg.combine)
+                    state_bc.unpersist()
+                    if not merged:
+                        continue
+                    params = params + np.concatenate([r["delta"] for r in merged])
+                    m = np.concatenate([r["m"] for r in merged])
+                    v = np.concatenate([r["v"] for r in merged])
+                    head = merged[0]
+                    t += int(head["steps"])
                 seen["loss"] += head["loss"]
                 seen["correct"] += head["correct"]
                 seen["rows"] += head["rows"]
@@ -421,11 +442,15 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                                 "rows": int(r["rows"])} for r in stats)
                 done += len(group)
                 last_round = group[-1] == rounds[-1]
+                saving = state_dir is not None and cfg.checkpoint_every and (
+                    done % cfg.checkpoint_every == 0 or last_round)
+                if spread is not None and (saving or last_round and (
+                        epoch == cfg.epochs or validation is not None or train_eval is not None)):
+                    params, m, v, t = spread.collect()
                 if last_round:
                     history.append(_epoch_metrics(epoch, seen, net, params, validation,
                                                   train_eval, features_col, label_col, cfg))
-                if state_dir is not None and cfg.checkpoint_every and (
-                        done % cfg.checkpoint_every == 0 or last_round):
+                if saving:
                     _save_state(spark, state_dir, epoch, group[-1], t, params, m, v, log[logged:],
                                 history[told:], seen)
                     logged, told = len(log), len(history)

@@ -92,6 +92,17 @@ def test_merging_in_chunks_equals_merging_whole(spark):
     assert np.allclose(nw.get_params(a.network.layers), nw.get_params(b.network.layers), atol=1e-7)
 
 
+@pytest.mark.parametrize("combine", ["sum", "mean"])
+def test_merging_on_the_executors_equals_merging_on_the_driver(spark, combine):
+    df = examples(spark, n=330)
+    base = dict(num_workers=3, window=1, batch_size=50, epochs=2, chunk_size=100, combine=combine)
+    a = training.train(df, spec(), training.TrainConfig(**base), id_col="id")
+    b = training.train(df, spec(), training.TrainConfig(merge_on="executors", **base), id_col="id")
+    assert np.array_equal(nw.get_params(a.network.layers), nw.get_params(b.network.layers))
+    assert [{**r, "seconds": 0} for r in a.round_log] == [{**r, "seconds": 0} for r in b.round_log]
+    assert a.history == b.history
+
+
 def test_resume_after_stop_loses_and_repeats_nothing(spark, tmp_path):
     df = examples(spark, n=900)
     cfg = training.TrainConfig(num_workers=3, window=1, batch_size=100, epochs=2, scale=250.0,
