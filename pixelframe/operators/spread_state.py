@@ -42,7 +42,7 @@ class SpreadState:
 
     def advance(self, rows: DataFrame, slots: list[int], train: Callable, shard_schema,
                 merge: Callable) -> dict:
-        """Run one round on ``rows`` and merge it; returns its counts and losses.
+        """Run one round on ``rows``, which lie by slot, and merge it; returns counts and losses.
 
         ``train(state, rows)`` gives a shard's changes by chunk from (weights, moments, moments,
         steps so far), and ``merge(rows)`` the sum and mean moments of one chunk's changes.
@@ -69,7 +69,7 @@ class SpreadState:
         everywhere = state.withColumn("slot", F.explode(F.array(*[F.lit(s).cast("bigint")
                                                                   for s in slots])))
         present = rows.select("slot").distinct()
-        changes = rows.repartition(len(slots), "slot").groupBy("slot").cogroup(
+        changes = rows.groupBy("slot").cogroup(
             everywhere.join(present, "slot", "left_semi").repartition(len(slots), "slot").groupBy(
                 "slot")).applyInArrow(shard, shard_schema)
         path = scratch_path(self.spark, "weights")

@@ -9,7 +9,7 @@ and safe under task retries:
    lost executor recomputes from there, not from the source.
 2. Each round is one Spark job. The weights and Adam state are broadcast; every shard runs
    up to ``window`` local Adam steps on its mini-batches of that round
-   (grouped ``applyInArrow``; only the round's own rows are shuffled, one shard per task)
+   (grouped ``applyInArrow`` over rows that are kept by shard for a stretch of rounds)
    and emits its weight change, moments and loss in fixed-size chunks.
 3. The driver merges the shard results in shard order. It receives 12 bytes per parameter and
    worker each round, whatever the number of rows. With ``merge_on='executors'`` the results are
@@ -300,6 +300,37 @@ def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
     return table
 
 
+#: Bytes of features that a worker keeps at hand for the coming rounds.
+STRETCH_BYTES = 256 << 20
+
+
+class RoundRows:
+    """The rows of one round after another, each shard's in a partition of its own.
+
+    A stretch of rounds is partitioned by shard and persisted, so its rounds need no shuffle, and a
+    worker never holds more than the stretch. A run that fits into one keeps it for all epochs.
+    """
+
+    def __init__(self, table: DataFrame, cfg: TrainConfig, width: int):
+        self.table, self.num_workers = table, cfg.num_workers
+        self.length = max(1, STRETCH_BYTES // (4 * width * cfg.batch_size * cfg.window))
+        self.first, self.last, self.kept = 0, -1, None
+
+    def rows(self, first: int, last: int) -> DataFrame:
+        """The rows of the rounds ``first`` to ``last``."""
+        if first < self.first or last > self.last:
+            self.close()
+            self.first, self.last = first, max(last, first + self.length - 1)
+            self.kept = self.table.where(F.col("round").between(self.first, self.last)).repartition(
+                self.num_workers, "slot").sortWithinPartitions("round", "batch", "seq").persist(
+                StorageLevel.MEMORY_AND_DISK)
+        return self.kept.where(F.col("round").between(first, last))
+
+    def close(self) -> None:
+        if self.kept is not None:
+            self.kept.unpersist()
+
+
 _STATE_SCHEMA = ("epoch int, round bigint, t bigint, params binary, m binary, v binary, "
                  "log string, history string, seen string")
 
@@ -359,6 +390,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
     started = time.perf_counter()
     table = prepare_training_table(examples, id_col, cfg, features_col, label_col)
     prepared_at = time.perf_counter()
+    at_hand = RoundRows(table, cfg, int(np.prod(spec.input_shape)))
     # Evaluation sets are scored after every epoch: materialise them once.
     if validation is not None:
         validation = validation.select(features_col, label_col).checkpoint(eager=True)
@@ -406,20 +438,17 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
             pending = [r for r in rounds if not (epoch == start_epoch and r < start_round)]
             for group in (pending[i:i + per_job] for i in range(0, len(pending), per_job)):
                 round_started = time.perf_counter()
-                where = (F.col("round") == group[0]) if len(group) == 1 else \
-                    F.col("round").between(group[0], group[-1])
+                rows = at_hand.rows(group[0], group[-1])
                 if spread is not None:
                     head = spread.advance(
-                        table.where(where), slots, lambda state, rows: _shard_fn(
+                        rows, slots, lambda state, rows: _shard_fn(
                             bare, SimpleNamespace(value=state), cfg, epoch)(None, rows),
                         _SHARD_SCHEMA, lambda part: _merge_chunk(part, cfg.combine))
                 else:
                     state_bc = sc.broadcast((params.astype(np.float32), m.astype(np.float32),
                                              v.astype(np.float32), t))
-                    per_shard = table.where(where).repartition(
-                        cfg.num_workers, "slot").groupBy("slot").applyInArrow(
-                        _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA)
-                    collected = per_shard.collect()
+                    collected = rows.groupBy("slot").applyInArrow(
+                        _shard_fn(bare, state_bc, cfg, epoch), _SHARD_SCHEMA).collect()
                     merged = _merged(collected, cfg.combine)
                     state_bc.unpersist()
                     if not merged:
@@ -463,6 +492,7 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
                            train_rows=int(sum(r for _, r in schedule.values())),
                            prepare_seconds=prepared_at - started)
     finally:
+        at_hand.close()
         table.unpersist()
 
 
