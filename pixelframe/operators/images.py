@@ -144,7 +144,8 @@ def prepare_images(df: DataFrame, height: int, width: int, mode: str = "RGB",
                        height * width * MODES[mode])
 
 
-def _flatten_op(height: int, width: int, mode: str):
+def flatten_step(height: int, width: int, mode: str):
+    """A step over Arrow batches that replaces the image columns by ``features``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = height * width * MODES[mode]
         for batch in _slices(batches, 4 * size):
@@ -177,7 +178,7 @@ def flatten_images(df: DataFrame, height: int = 16, width: int = 16, mode: str =
     schema = T.StructType(list(df.select(*keep_cols).schema.fields) + [
         T.StructField("features", T.ArrayType(T.FloatType()))])
     return df.select(*keep_cols, "height", "width", "channels", "data").mapInArrow(
-        _flatten_op(height, width, mode), schema)
+        flatten_step(height, width, mode), schema)
 
 
 def normalize_pixels(col: Column | str, max_value: float = 255.0) -> Column:

@@ -116,9 +116,10 @@ def features_matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(flat.to_numpy(zero_copy_only=False), dtype=np.float32).reshape(len(column), width)
 
 
-def _score_fn(net: Network, features_col: str, output_col: str, upto: int | None,
-              pre_activation: bool, scale: float, training: bool, seed: int, keep: list[str],
-              argmax_col: str | None):
+def score_step(net: Network, features_col: str, output_col: str, upto: int | None,
+               pre_activation: bool, scale: float, training: bool, seed: int, keep: list[str],
+               argmax_col: str | None):
+    """A step over Arrow batches that appends what the layers give for ``features_col``."""
     width = int(np.prod(net.input_shape))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +170,7 @@ def apply_layers(df: DataFrame, net: Network, features_col: str = "features",
     fields = [df.schema[c] for c in keep] + [T.StructField(output_col, T.ArrayType(T.FloatType()))]
     if argmax_col:
         fields.append(T.StructField(argmax_col, T.IntegerType()))
-    fn = _score_fn(net, features_col, output_col, upto, pre_activation, float(scale), training,
+    fn = score_step(net, features_col, output_col, upto, pre_activation, float(scale), training,
                    seed, list(keep), argmax_col)
     return df.select(*keep, features_col).mapInArrow(fn, T.StructType(fields))
 

@@ -124,4 +124,4 @@ def photo_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def photo_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed files that are empty or cannot be decoded, with the reason."""
-    return photos.photo_quarantine(decoded_photos(spark, base_dir))
+    return photos.photo_quarantine(photos.judge_files(photo_contents(spark, base_dir)))

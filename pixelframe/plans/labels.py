@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import labelling, sampling
+from ..operators import features, images, labelling, sampling
+from ..sources import photos
 from ..sources.tables import read_table
 from . import ingest
 
@@ -45,7 +46,7 @@ def photo_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_label_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch and class: labelled files and how many decode as images."""
     labels = photo_labels(spark, base_dir)
-    decodable = ingest.decoded_photos(spark, base_dir).select(
+    decodable = photos.judge_files(ingest.photo_contents(spark, base_dir)).select(
         "path", (F.col("status") == "ok").cast("int").alias("__ok"))
     joined = labels.join(decodable, on="path", how="left")
     return joined.groupBy("batch_id", "label").agg(
@@ -71,3 +72,10 @@ def split_train_test_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled decodable photos with exactly ceil(n * 0.2) test rows by the seeded order."""
     rows = labelled_images(spark, base_dir).select("path", "label")
     return sampling.split_train_test_exact(rows, "path", TEST_SIZE, SEED)
+
+
+def class_mean_photos(spark: SparkSession, base_dir: str, size: int = 64) -> DataFrame:
+    """Each class's average photo at ``size`` x ``size`` RGB and the deviation at every position."""
+    flat = images.flatten_images(labelled_images(spark, base_dir), size, size, "RGB", keep=("label",))
+    return features.vector_moments(flat, "features", by=("label",)).withColumnRenamed(
+        "rows", "photos")

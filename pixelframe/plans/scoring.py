@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import images, layers, metrics, sampling
 from ..session import scratch_path
+from ..sources import photos
 from ..sources.tables import read_table
 from . import ingest, labels
 
@@ -159,21 +160,20 @@ def preview_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         "rank", "example_key", "label", "prediction_index")
 
 
-def photo_features(images_df: DataFrame, size: int = 16) -> DataFrame:
-    """Photos made RGB and stretched to size x size, flattened to floats 0-255."""
-    return images.flatten_images(images_df, size, size, "RGB", keep=("path", "batch_id"))
-
-
-def score_photo_table(images_df: DataFrame, net: layers.Network) -> DataFrame:
-    h, w, _ = net.input_shape
-    flat = images.flatten_images(images_df, h, w, "RGB", keep=("path", "batch_id"))
-    return layers.predict(flat, net, "features", scale=BYTE_SCALE, keep=["path", "batch_id"])
+def score_photo_files(files: DataFrame, net: layers.Network) -> DataFrame:
+    """Decode, resize and score photo files in one pass, so that no pixel returns to Spark."""
+    height, width, _ = net.input_shape
+    return photos.map_photos(
+        files, photos.only_images, images.flatten_step(height, width, "RGB"),
+        layers.score_step(net, "features", "scores", None, False, BYTE_SCALE, False, 0,
+                          ["path", "batch_id"], "prediction_index"),
+        schema="path string, batch_id bigint, scores array<float>, prediction_index int")
 
 
 def score_photos(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Model 12's class scores for every decodable photo, written as a table keyed by path."""
     net = stored_network(spark, base_dir, PHOTO_MODEL)
-    scored = score_photo_table(ingest.photo_images(spark, base_dir), net)
+    scored = score_photo_files(ingest.photo_contents(spark, base_dir), net)
     target = out_dir or scratch_path(spark, "photo-scores")
     scored.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -182,7 +182,7 @@ def score_photos(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 def evaluate_photo_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch: how often model 12 predicts the class the current sheet gives."""
     net = stored_network(spark, base_dir, PHOTO_MODEL)
-    scored = score_photo_table(ingest.photo_images(spark, base_dir), net) \
+    scored = score_photo_files(ingest.photo_contents(spark, base_dir), net) \
         .select("path", "prediction_index")
     lab = labels.photo_labels(spark, base_dir).where(F.col("label").isNotNull()) \
         .select("path", "batch_id", "label")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import reduce
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,20 +46,60 @@ def _report(spark, cols: dict) -> DataFrame:
     return spark.createDataFrame([tuple(v for _, v in cols.values())], schema)
 
 
-def csv_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train on the wide table's training files (3 workers, window 5); held-out accuracy."""
-    ex = grid_examples(spark, base_dir)
-    spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
-    train_rows = ex.where(F.col("split") == "train")
-    test_rows = ex.where(F.col("split") == "test").select("features", "label")
-    result = training.train(train_rows, spec, _config(), id_col="id")
-    return _report(spark, {
+def _train_and_test(rows: DataFrame, spec, cfg, id_col: str, workers: bool = False) -> dict:
+    """Train on split 'train' of ``rows``, evaluate on 'test'; the columns of a report."""
+    test_rows = rows.where(F.col("split") == "test").select("features", "label")
+    result = training.train(rows.where(F.col("split") == "train"), spec, cfg, id_col=id_col)
+    return {
+        **({"workers": ("int", cfg.num_workers)} if workers else {}),
         "train_rows": ("bigint", result.train_rows),
         "test_rows": ("bigint", test_rows.count()),
-        "accuracy": ("double", _accuracy(result.network, test_rows, PIXEL_SCALE)),
+        "accuracy": ("double", _accuracy(result.network, test_rows, cfg.scale)),
         "updates": ("bigint", result.updates),
         "training_seconds": ("double", result.training_seconds),
-    })
+    }
+
+
+def csv_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on the wide table's training files (3 workers, window 5); held-out accuracy."""
+    spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
+    return _report(spark, _train_and_test(grid_examples(spark, base_dir), spec, _config(), "id"))
+
+
+def compare_worker_counts(spark: SparkSession, base_dir: str,
+                          counts: tuple[int, ...] = (1, 3, 20)) -> DataFrame:
+    """The same training with few and many workers: accuracy, updates and time of each run."""
+    rows = grid_examples(spark, base_dir)
+    spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
+    reports = [_report(spark, _train_and_test(rows, spec, _config(num_workers=n), "id", workers=True))
+               for n in counts]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def photo_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on the labelled landed photos (3 workers, window 5); held-out accuracy."""
+    spec = scoring.stored_network(spark, base_dir, scoring.PHOTO_MODEL)
+    return _report(spark, _train_and_test(labelled_photo_features(spark, base_dir, 16), spec,
+                                          _config(scale=BYTE_SCALE), "path"))
+
+
+def classify_all_photos(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Every decodable photo with the class that a network trained on the labelled ones gives it.
+
+    Photos of batches without a valid sheet have a null label and split.
+    """
+    photos = images.flatten_images(ingest.ingest_photos(spark, base_dir)[0], 16, 16, "RGB")
+    lab = labels.photo_labels(spark, base_dir).where("label is not null").select("path", "label")
+    split = sampling.split_train_test(lab, "path", labels.TEST_SIZE, labels.SEED)
+    rows = photos.join(split, "path", "left")
+    result = training.train(
+        rows.where(F.col("split") == "train"),
+        scoring.stored_network(spark, base_dir, scoring.PHOTO_MODEL),
+        _config(scale=BYTE_SCALE, epochs=epochs), id_col="path")
+    target = scratch_path(spark, "photo-classes")
+    layers.predict(rows, result.network, "features", scale=BYTE_SCALE, keep=[
+        "path", "batch_id", "label", "split"]).drop("scores").write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def lines_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,20 +164,43 @@ def train_with_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _history_frame(spark, result.history)
 
 
-def staged_fit(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
-    """Indexer, standardiser and classifier fitted as one pipeline on training rows."""
-    ex = grid_examples(spark, base_dir)
+def fit_chain(spark: SparkSession, base_dir: str, rows: DataFrame, epochs: int = EPOCHS):
+    """Indexer, standardiser and classifier fitted as one pipeline on ``rows``."""
     spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
-    chain = Pipeline(stages=[
+    return Pipeline(stages=[
         pipeline.CategoryIndexer("category", "index_category"),
         pipeline.FeatureStandardizer("features", "scaled"),
-        pipeline.ConvClassifier(spec, _config(scale=1.0, epochs=epochs), id_col="id", features_col="scaled"),
-    ])
-    model = chain.fit(ex.where(F.col("split") == "train"))
+        pipeline.ConvClassifier(spec, _config(scale=1.0, epochs=epochs), id_col="id",
+                                features_col="scaled"),
+    ]).fit(rows)
+
+
+def staged_fit(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """The chain fitted on the wide table's training rows and applied to its test rows."""
+    ex = grid_examples(spark, base_dir)
+    model = fit_chain(spark, base_dir, ex.where(F.col("split") == "train"), epochs)
     out = model.transform(ex.where(F.col("split") == "test"))
     return out.select("source", "label", "index_category", "prediction_index")
 
 
+def classify_with_chain(examples: DataFrame, path: str) -> DataFrame:
+    """Examples classified by a chain that was saved in ``path``; nothing is fitted."""
+    return PipelineModel.load(path).transform(examples).select(
+        "source", "example_key", "label", "index_category", "prediction_index")
+
+
+def classify_with_saved_chain(spark: SparkSession, base_dir: str, path: str | None = None,
+                              epochs: int = EPOCHS) -> DataFrame:
+    """The text-line examples, classified by a chain fitted on the wide table and saved.
+
+    ``path`` is a new folder for the chain, by default one in the scratch folder.
+    """
+    path = path or scratch_path(spark, "chain")
+    rows = grid_examples(spark, base_dir).where(F.col("split") == "train")
+    fit_chain(spark, base_dir, rows, epochs).save(path)
+    return classify_with_chain(ingest.line_examples(spark, base_dir), path)
+
+
 def _new_model_id(spark, base_dir) -> int:
     stored = read_table(spark, base_dir, "model_layers").agg(F.max("model_id")).collect()[0][0]
     return int(stored or 0) + 1

@@ -8,9 +8,10 @@ is shuffled. The file name's extension is never trusted: only the bytes decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ DECODED_SCHEMA = (
     "height int, width int, channels int, data binary"
 )
 
+IMAGE_COLUMNS = ["path", "batch_id", "height", "width", "channels", "data"]
+QUARANTINE_COLUMNS = ["path", "batch_id", "length", "reason"]
+VERDICT_COLUMNS = ["path", "batch_id", "length", "status"]
+
 
 def _uri(col):
     """Paths as Spark's file listing writes them ('file:///x' and 'file:/x' alike)."""
@@ -94,11 +99,48 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield decoded(batch.slice(start), rows)
 
 
+def only_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The image columns of decoded files, without those that are no images."""
+    for batch in batches:
+        good = batch.filter(pc.equal(batch.column("status"), "ok"))
+        if len(good):
+            yield good.select(IMAGE_COLUMNS)
+
+
+def only_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decoded files without their pixels."""
+    for batch in batches:
+        yield batch.select(VERDICT_COLUMNS)
+
+
+def map_photos(files: DataFrame, *steps: Callable, schema: str = DECODED_SCHEMA) -> DataFrame:
+    """Decode every file and pass it through ``steps`` over Arrow batches, in one pass.
+
+    Pixels return to Spark only if the last step returns them. In tables PNG and JPEG files are
+    told apart by their bytes, and JPEGs, if there are any, are written to the scratch folder for
+    decoding. In streams only PNGs are decoded.
+    """
+    ship_package(files.sparkSession)
+
+    def apply(table: DataFrame, *own: Callable) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for step in own:
+                batches = step(batches)
+            return batches
+        return table.mapInArrow(run, schema) if own else table
+
+    files = files.select("path", "batch_id", "content")
+    jpeg = F.coalesce(is_jpeg(F.col("content")), F.lit(False))
+    if files.isStreaming or files.where(jpeg).isEmpty():
+        return apply(files, _decode_batches, *steps)
+    return apply(files.where(~jpeg), _decode_batches, *steps).unionByName(
+        apply(decode_jpegs(files.where(jpeg)), *steps))
+
+
 def decode_photos(files: DataFrame) -> DataFrame:
     """Judge and decode every PNG: one row per file with its status and, if 'ok', its pixels.
 
     Works on tables and streams. Other files, JPEGs too, are 'undecodable'.
-
     status is 'ok', 'empty' (no bytes) or 'undecodable'. data holds height*width*channels
     bytes, rows top to bottom, pixels left to right, channels R, G, B, A (grey: one byte).
     """
@@ -107,15 +149,14 @@ def decode_photos(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """``decode_photos`` for a table of PNG and JPEG files, told apart by their bytes.
+    """``decode_photos`` for tables that may hold JPEGs too."""
+    return map_photos(files)
 
-    Writes the JPEGs to the scratch folder, if there are any.
-    """
-    files = files.select("path", "batch_id", "content")
-    jpeg = F.coalesce(is_jpeg(F.col("content")), F.lit(False))
-    if files.where(jpeg).isEmpty():
-        return decode_photos(files)
-    return decode_photos(files.where(~jpeg)).unionByName(decode_jpegs(files.where(jpeg)))
+
+def judge_files(files: DataFrame) -> DataFrame:
+    """The path, batch_id, length and status of every file."""
+    return map_photos(files, only_verdicts,
+                      schema="path string, batch_id bigint, length bigint, status string")
 
 
 def photo_images(decoded: DataFrame) -> DataFrame:
@@ -137,7 +178,3 @@ def photo_outputs(decoded: DataFrame) -> DataFrame:
         F.when(ok, F.lit("images")).otherwise(F.lit("quarantine")).alias("output"),
         "path", "batch_id", "height", "width", "channels", "data", "length",
         F.when(~ok, F.col("status")).alias("reason"))
-
-
-IMAGE_COLUMNS = ["path", "batch_id", "height", "width", "channels", "data"]
-QUARANTINE_COLUMNS = ["path", "batch_id", "length", "reason"]
