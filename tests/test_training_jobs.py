@@ -58,6 +58,14 @@ def test_moments_of_wide_vectors(spark):
         assert np.allclose(found[label]["std"], own.std(0, ddof=1))
 
 
+def test_moments_of_an_empty_table(spark):
+    table = spark.createDataFrame([(None,)], "features array<float>")
+    assert features.vector_moments(table).count() == 0
+    assert features.feature_statistics(table).collect() == []
+    scaler = features.Standardizer.fit(table)
+    assert scaler.transform(table).first().scaled is None
+
+
 def test_class_mean_photos_cover_all_labelled_photos(spark, data_dir):
     rows = labels.class_mean_photos(spark, data_dir).collect()
     assert sum(r.photos for r in rows) == labels.split_train_test(spark, data_dir).count()
