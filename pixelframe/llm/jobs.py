@@ -48,8 +48,11 @@ def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of each document, by its source's target."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).select(
+    """How many words the training mix takes of each document, by its source's target.
+
+    Within the targets, languages keep their shares.
+    """
+    return mixing.mix_sources(_table(spark, folder, "documents"), even="lang").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -145,6 +145,27 @@ def test_mix_balances_a_text_that_outweighs_all_others(spark):
     assert abs(taken - target) <= 3
 
 
+def test_mix_keeps_language_shares_within_the_targets(spark):
+    # Source a is mostly German and weighs less than b, which is mostly English.
+    rows = [(i, "x " * (5 + i % 7), "ab"[i % 2], ["de", "en"][(i % 2) ^ (i % 10 < 3)])
+            for i in range(6000)] + [(None, "x x", "a", "de")] * 250 + [(-1, None, "c", None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+
+    def german(even):
+        got = mixing.mixed_documents(table.where("doc_id is not null"), (1, 3), even=even)
+        off = got.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias(
+            "n")).where("abs(n - target) > 6")
+        assert off.isEmpty()
+        return got.agg(F.sum(F.expr("if(lang = 'de', copies * size, 0)")) / F.sum(
+            F.col("copies") * F.col("size"))).first()[0]
+
+    sizes = [(len(text or "") // 2, lang) for i, text, _, lang in rows if i is not None]
+    share = sum(n for n, lang in sizes if lang == "de") / sum(n for n, _ in sizes)
+    assert abs(german("lang") - share) < 0.01 < 0.04 < abs(german(None) - share)
+    assert mixing.mix_sources(table, even="lang").count() == len(rows)
+    assert mixing.mix_sources(table.where("false"), even="lang").count() == 0
+
+
 def test_quality_rules(spark):
     good, bad = "Some plain words that differ, {} in all.", "BUY!!! $$$ {} ***"
     table = spark.createDataFrame(
