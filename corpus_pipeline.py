@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the number of copies of each that brings the sources to their weights."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, even="lang")
 
 
 STAGES = [
