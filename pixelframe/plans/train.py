@@ -19,7 +19,8 @@ BYTE_SCALE = 255.0
 EPOCHS = 50
 
 
-def _config(**kw) -> training.TrainConfig:
+def classifier_config(**kw) -> training.TrainConfig:
+    """Three workers, window 5, batches of 100 and Adam, unless ``kw`` says otherwise."""
     base = dict(num_workers=3, window=5, batch_size=100, epochs=EPOCHS, learning_rate=0.001,
                 beta1=0.9, beta2=0.999, epsilon=1e-8, scale=PIXEL_SCALE)
     base.update(kw)
@@ -63,7 +64,7 @@ def _train_and_test(rows: DataFrame, spec, cfg, id_col: str, workers: bool = Fal
 def csv_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the wide table's training files (3 workers, window 5); held-out accuracy."""
     spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
-    return _report(spark, _train_and_test(grid_examples(spark, base_dir), spec, _config(), "id"))
+    return _report(spark, _train_and_test(grid_examples(spark, base_dir), spec, classifier_config(), "id"))
 
 
 def compare_worker_counts(spark: SparkSession, base_dir: str,
@@ -71,7 +72,7 @@ def compare_worker_counts(spark: SparkSession, base_dir: str,
     """The same training with few and many workers: accuracy, updates and time of each run."""
     rows = grid_examples(spark, base_dir)
     spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
-    reports = [_report(spark, _train_and_test(rows, spec, _config(num_workers=n), "id", workers=True))
+    reports = [_report(spark, _train_and_test(rows, spec, classifier_config(num_workers=n), "id", workers=True))
                for n in counts]
     return reduce(DataFrame.unionByName, reports)
 
@@ -80,7 +81,7 @@ def photo_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the labelled landed photos (3 workers, window 5); held-out accuracy."""
     spec = scoring.stored_network(spark, base_dir, scoring.PHOTO_MODEL)
     return _report(spark, _train_and_test(labelled_photo_features(spark, base_dir, 16), spec,
-                                          _config(scale=BYTE_SCALE), "path"))
+                                          classifier_config(scale=BYTE_SCALE), "path"))
 
 
 def classify_all_photos(spark: SparkSession, base_dir: str, epochs: int = EPOCHS) -> DataFrame:
@@ -95,7 +96,7 @@ def classify_all_photos(spark: SparkSession, base_dir: str, epochs: int = EPOCHS
     result = training.train(
         rows.where(F.col("split") == "train"),
         scoring.stored_network(spark, base_dir, scoring.PHOTO_MODEL),
-        _config(scale=BYTE_SCALE, epochs=epochs), id_col="path")
+        classifier_config(scale=BYTE_SCALE, epochs=epochs), id_col="path")
     target = scratch_path(spark, "photo-classes")
     layers.predict(rows, result.network, "features", scale=BYTE_SCALE, keep=[
         "path", "batch_id", "label", "split"]).drop("scores").write.parquet(target)
@@ -109,7 +110,7 @@ def lines_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     test_rows = ex.where(F.col("split") == "test").select("features", "label")
     categories = index_categories(train_rows.select("category")).count()
     spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
-    result = training.train(train_rows, spec, _config(num_workers=1), id_col="example_key")
+    result = training.train(train_rows, spec, classifier_config(num_workers=1), id_col="example_key")
     return _report(spark, {
         "train_rows": ("bigint", result.train_rows),
         "test_rows": ("bigint", test_rows.count()),
@@ -147,7 +148,7 @@ def folder_train_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = scoring.stored_network(spark, base_dir, scoring.PHOTO_MODEL)
     train_rows = data.where(F.col("split") == "train")
     val_rows = data.where(F.col("split") == "test").select("features", "label")
-    result = training.train(train_rows, spec, _config(window=1, scale=BYTE_SCALE),
+    result = training.train(train_rows, spec, classifier_config(window=1, scale=BYTE_SCALE),
                             id_col="path", validation=val_rows)
     return _history_frame(spark, result.history)
 
@@ -158,7 +159,7 @@ def train_with_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = scoring.stored_network(spark, base_dir, scoring.PIXEL_MODEL)
     train_rows = ex.where(F.col("split") == "train")
     result = training.train(
-        train_rows, spec, _config(), id_col="id",
+        train_rows, spec, classifier_config(), id_col="id",
         validation=ex.where(F.col("split") == "test").select("features", "label"),
         train_eval=train_rows.select("features", "label"))
     return _history_frame(spark, result.history)
@@ -170,7 +171,7 @@ def fit_chain(spark: SparkSession, base_dir: str, rows: DataFrame, epochs: int =
     return Pipeline(stages=[
         pipeline.CategoryIndexer("category", "index_category"),
         pipeline.FeatureStandardizer("features", "scaled"),
-        pipeline.ConvClassifier(spec, _config(scale=1.0, epochs=epochs), id_col="id",
+        pipeline.ConvClassifier(spec, classifier_config(scale=1.0, epochs=epochs), id_col="id",
                                 features_col="scaled"),
     ]).fit(rows)
 
@@ -227,20 +228,20 @@ def train_classifier(spark: SparkSession, base_dir: str, model_dir: str | None =
 
     ``model_dir`` is a new folder for it, by default one in the scratch folder.
     """
-    result = _train_lines(spark, base_dir, _config(epochs=epochs))
+    result = _train_lines(spark, base_dir, classifier_config(epochs=epochs))
     return _written_model(spark, base_dir, result.network, model_dir)
 
 
 def train_single_worker(spark: SparkSession, base_dir: str,
                         model_dir: str | None = None) -> DataFrame:
     """Plain sequential mini-batch training, one worker and window 1; writes the model."""
-    result = _train_lines(spark, base_dir, _config(num_workers=1, window=1))
+    result = _train_lines(spark, base_dir, classifier_config(num_workers=1, window=1))
     return _written_model(spark, base_dir, result.network, model_dir)
 
 
 def training_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged updates and wall time of the 3-worker training run on line examples."""
-    result = _train_lines(spark, base_dir, _config())
+    result = _train_lines(spark, base_dir, classifier_config())
     return _report(spark, {"updates": ("bigint", result.updates),
                            "training_seconds": ("double", result.training_seconds)})
 
@@ -251,7 +252,7 @@ def resume_training(spark: SparkSession, base_dir: str, stop_after_rounds: int =
     Returns the round log of the whole run: every (epoch, round) exactly once.
     """
     state_dir = scratch_path(spark, "train-state")
-    cfg = _config(checkpoint_every=1)
+    cfg = classifier_config(checkpoint_every=1)
     try:
         _train_lines(spark, base_dir, cfg, state_dir=state_dir, stop_after=stop_after_rounds)
     except training.StopTraining:
@@ -268,7 +269,7 @@ def train_preset_network(spark: SparkSession, base_dir: str) -> DataFrame:
     spec = layers.preset_network((64, 64, 3), 9)
     train_rows = data.where(F.col("split") == "train")
     test_rows = data.where(F.col("split") == "test").select("features", "label")
-    result = training.train(train_rows, spec, _config(scale=BYTE_SCALE), id_col="path")
+    result = training.train(train_rows, spec, classifier_config(scale=BYTE_SCALE), id_col="path")
     return _report(spark, {
         "parameters": ("bigint", spec.parameters),
         "train_rows": ("bigint", result.train_rows),
