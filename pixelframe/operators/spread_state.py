@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import delete_folder, scratch_path
 
 _STATE = "chunk int, t bigint, params binary, m binary, v binary"
 _STATS = "shards int, steps int, rows bigint, loss double, correct bigint"
@@ -75,15 +75,10 @@ class SpreadState:
         path = scratch_path(self.spark, "weights")
         changes.groupBy("chunk").cogroup(state.groupBy("chunk")).applyInArrow(
             next_state, f"{_STATE}, {_STATS}").write.parquet(path)
-        self._forget()
+        delete_folder(self.spark, self.path)
         self.path = path
         return self._table().where("chunk = 0").select(*_STATS_COLUMNS).first().asDict()
 
-    def _forget(self) -> None:
-        """Delete the state that this object wrote last, which its successor replaces."""
-        old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
-
     def collect(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         """Weights, both moments and the number of steps, on the driver."""
         rows = self._table().orderBy("chunk").collect()

@@ -4,16 +4,15 @@ The scheme is accumulated gradient normalisation made synchronous, so runs are r
 and safe under task retries:
 
 1. Every training row gets a worker ``shard``, a mini-batch and a communication ``round``
-   (``sampling.assign_batches``). The table is partitioned by round, so no partition grows with
-   a worker's share of the data, and persisted above a checkpoint in the shared folder, so a
-   lost executor recomputes from there, not from the source.
-2. Each round is one Spark job. The weights and Adam state are broadcast; every shard runs
-   up to ``window`` local Adam steps on its mini-batches of that round
-   (grouped ``applyInArrow`` over rows that are kept by shard for a stretch of rounds)
-   and emits its weight change, moments and loss in fixed-size chunks.
-3. The driver merges the shard results in shard order. It receives 12 bytes per parameter and
-   worker each round, whatever the number of rows. With ``merge_on='executors'`` the results are
-   merged there instead, chunk by chunk (``spread_state``), for networks too large for that.
+   (``sampling.assign_batches``).
+2. In each round every shard runs up to ``window`` local Adam steps on its mini-batches of that
+   round, from the same weights and Adam state, and hands on its weight change and moments.
+3. The changes are merged in shard order. By default (``merge_on='workers'``) the workers stay in
+   one barrier stage for many epochs and merge for themselves through files in the shared folder
+   (``worker_stage``): a round starts no Spark job. This needs a folder that Python tasks can reach,
+   and a cluster without dynamic allocation. Elsewhere each round can be a Spark job over persisted
+   rows: with ``merge_on='driver'`` the driver merges, with ``'executors'`` the executors do, chunk
+   by chunk (``spread_state``), for networks too large for it. The result is the same.
    ``combine='sum'`` (default) adds every shard's whole change, so with synchronous rounds a
    round is worth as many Adam steps as sequential training over the same mini-batches;
    ``combine='normalized'`` adds the sum over shards of ``change / steps`` (the accumulated
@@ -34,6 +33,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -41,8 +41,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import network as nw
-from .layers import Network, features_matrix
-from ..session import ensure_checkpoint_dir, ship_package
+from . import worker_stage
+from .layers import MINI_BATCH, Network, features_matrix
+from ..session import delete_folder, ensure_checkpoint_dir, full_path, scratch_path, ship_package
 from .sampling import assign_batches
 from .spread_state import SpreadState
 
@@ -63,15 +64,15 @@ class TrainConfig:
     scale: float = 250.0
     checkpoint_every: int | None = None
     chunk_size: int = 1 << 20
-    #: Rounds of a single worker that run in one job; several workers merge after every round.
+    #: Rounds of a single worker that run in one job if the driver merges.
     rounds_per_job: int = 20
-    #: Where the workers' changes meet: 'driver' is quicker for small networks; with 'executors'
-    #: the driver gets none of them, whatever the network's size.
-    merge_on: str = "driver"
+    #: Where the workers' changes meet. 'workers' takes one job for many epochs, the others one for
+    #: each round; of these 'driver' is quicker for small networks and 'executors' spares the driver.
+    merge_on: str = "workers"
 
     def __post_init__(self):
-        if self.merge_on not in ("driver", "executors"):
-            raise ValueError("merge_on must be 'driver' or 'executors'")
+        if self.merge_on not in ("workers", "driver", "executors"):
+            raise ValueError("merge_on must be 'workers', 'driver' or 'executors'")
         if self.combine not in ("sum", "normalized", "mean"):
             raise ValueError("combine must be 'sum', 'normalized' or 'mean'")
         if min(self.num_workers, self.window, self.batch_size, self.epochs) < 1:
@@ -189,12 +190,7 @@ def _shard_fn(spec: Network, state_bc, cfg: TrainConfig, epoch: int):
             if len(per_round) > 1:
                 emit(-1, rnd, steps, rows, loss, correct)
         delta = p32.astype(np.float64) - start
-        if cfg.combine == "normalized":
-            contrib = delta / max(total_steps, 1)
-        elif cfg.combine == "mean":
-            contrib = delta * total_rows
-        else:
-            contrib = delta
+        contrib = contribution(cfg.combine, delta, total_steps, total_rows)
         only = next(iter(per_round)) if len(per_round) == 1 else -1
         for c, lo in enumerate(range(0, len(params), cfg.chunk_size)):
             hi = min(len(params), lo + cfg.chunk_size)
@@ -212,6 +208,13 @@ def _shard_fn(spec: Network, state_bc, cfg: TrainConfig, epoch: int):
     return run
 
 
+def contribution(combine: str, delta: np.ndarray, steps: int, rows: int) -> np.ndarray:
+    """What a shard adds to the merge for its weight change."""
+    if combine == "normalized":
+        return delta / max(steps, 1)
+    return delta * rows if combine == "mean" else delta
+
+
 def _bytes(values: np.ndarray) -> bytes:
     """Wire format of changes and moments: float32 bytes (merges add them in float64)."""
     return np.ascontiguousarray(values, dtype=np.float32).tobytes()
@@ -271,6 +274,16 @@ def shard_slots(spark, num_workers: int) -> dict[int, int] | None:
     return found if len(found) == num_workers else None
 
 
+def assigned_rows(examples: DataFrame, id_col: str, cfg: TrainConfig, features_col: str,
+                  label_col: str) -> DataFrame:
+    """Every row with its shard, round, mini-batch and place in the shard."""
+    return assign_batches(
+        examples.select(id_col, F.col(features_col).alias("features"),
+                        F.col(label_col).cast("int").alias("label")),
+        id_col, cfg.num_workers, cfg.batch_size, cfg.window, cfg.shard_seed, number_col="seq").select(
+        "shard", "round", "batch", "seq", "label", "features")
+
+
 def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
                            features_col: str = "features", label_col: str = "label") -> DataFrame:
     """Shard, batch and round every row, cut lineage, then partition by round and persist.
@@ -280,13 +293,9 @@ def prepare_training_table(examples: DataFrame, id_col: str, cfg: TrainConfig,
     place. ``slot`` is the column that sends each shard to a task of its own.
     """
     spark = examples.sparkSession
-    assigned = assign_batches(
-        examples.select(id_col, F.col(features_col).alias("features"),
-                        F.col(label_col).cast("int").alias("label")),
-        id_col, cfg.num_workers, cfg.batch_size, cfg.window, cfg.shard_seed, number_col="seq")
     # assign_batches has already checkpointed the ranked rows; recomputing from there is a
     # scan plus a broadcast join, so no second checkpoint is taken.
-    saved = assigned.select("shard", "round", "batch", "seq", "label", "features")
+    saved = assigned_rows(examples, id_col, cfg, features_col, label_col)
     slots = shard_slots(spark, cfg.num_workers)
     if slots:
         lookup = F.create_map(*[x for s, v in sorted(slots.items()) for x in (F.lit(s), F.lit(v))])
@@ -356,13 +365,16 @@ def load_state(spark, state_dir: str):
     if r is None:
         return None
     parts = df.select("epoch", "round", "log", "history").orderBy("epoch", "round").collect()
+    # A state that took another's place may stand beside it, if the run was stopped just then.
+    log = {(x["epoch"], x["round"]): x for part in parts for x in json.loads(part["log"])}
+    history = {x["epoch"]: x for part in parts for x in json.loads(part["history"])}
     return {
         "epoch": r["epoch"], "round": r["round"], "t": r["t"],
         "params": np.frombuffer(r["params"], np.float64).copy(),
         "m": np.frombuffer(r["m"], np.float64).copy(),
         "v": np.frombuffer(r["v"], np.float64).copy(),
-        "log": [x for part in parts for x in json.loads(part["log"])],
-        "history": [x for part in parts for x in json.loads(part["history"])],
+        "log": list(log.values()),
+        "history": list(history.values()),
         "seen": json.loads(r["seen"]),
     }
 
@@ -386,6 +398,9 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
     sc = spark.sparkContext
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    if cfg.merge_on == "workers":
+        return _train_on_workers(examples, spec, cfg, id_col, features_col, label_col, validation,
+                                 train_eval, state_dir, stop_after_rounds)
     bare = spec.copy_spec()
     started = time.perf_counter()
     table = prepare_training_table(examples, id_col, cfg, features_col, label_col)
@@ -496,6 +511,116 @@ def train(examples: DataFrame, spec: Network, cfg: TrainConfig, id_col: str = "i
         table.unpersist()
 
 
+#: Bytes of weights that a stage may hand back for the evaluation of its epochs.
+WEIGHT_BYTES = 64 << 20
+
+
+def _train_on_workers(examples, spec, cfg, id_col, features_col, label_col, validation, train_eval,
+                      state_dir, stop_after_rounds) -> TrainResult:
+    """``train`` with workers that stay for many epochs and merge for themselves."""
+    spark = examples.sparkSession
+    sc = spark.sparkContext
+    started = time.perf_counter()
+    rows = assigned_rows(examples, id_col, cfg, features_col, label_col)
+    prepared_at = time.perf_counter()
+    net = spec.copy_spec()
+    nw.glorot_init(net.layers, cfg.init_seed)
+    params = nw.get_params(net.layers).astype(np.float64)
+    m, v, t = np.zeros_like(params), np.zeros_like(params), 0
+    log, history = [], []
+    epoch, start_round, seen = 1, 0, {}
+    saved = load_state(spark, state_dir) if state_dir is not None else None
+    if saved is not None:
+        params, m, v, t = saved["params"], saved["m"], saved["v"], saved["t"]
+        log, history = saved["log"], saved["history"]
+        epoch, start_round, seen = saved["epoch"], saved["round"] + 1, saved["seen"]
+    saving = cfg.checkpoint_every if state_dir is not None else None
+    sets = {prefix: df.select(features_col, label_col) for prefix, df in (
+        ("", train_eval), ("val_", validation)) if df is not None}
+    stretch = cfg.epochs if not sets else 1 if saving else max(1, WEIGHT_BYTES // params.nbytes)
+    if stretch < cfg.epochs:
+        sets = {prefix: df.checkpoint(eager=True) for prefix, df in sets.items()}
+    folder = scratch_path(spark, "rounds")
+    tasks = max(1, min(cfg.num_workers, sc.defaultParallelism))
+    done = 0
+    try:
+        while epoch <= cfg.epochs:
+            last = min(cfg.epochs, epoch + stretch - 1)
+            state = sc.broadcast((params, m, v, t))
+            told = worker_stage.run(
+                rows, tasks, spec.input_shape, cfg.scale, state, worker_stage.Stretch(
+                    epoch, last, start_round, seen, bool(sets), saving and full_path(spark, state_dir),
+                    saving, not sets, stop_after_rounds and stop_after_rounds - done),
+                full_path(spark, folder), _shard_step(spec, cfg), _merge_step(cfg))
+            state.unpersist()
+            if not told.num_rows and not log:
+                raise ValueError("cannot train on an empty table")
+            entries = told.drop_columns(["t", "params", "m", "v"]).to_pylist()
+            ends = told.filter(pc.is_valid(told["params"])).select(
+                ["epoch", "t", "params", "m", "v"]).to_pylist()
+            sums = {}
+            for entry in entries:
+                own = sums.setdefault(entry["epoch"], dict(seen) if start_round and entry[
+                    "epoch"] == epoch else {"loss": 0.0, "correct": 0, "rows": 0})
+                for name in own:
+                    own[name] += entry[name]
+            log += [{k: e[k] for k in ("epoch", "round", "shards", "rows", "seconds")} for e in entries]
+            done += len(entries)
+            stopped = stop_after_rounds is not None and done >= stop_after_rounds
+            whole = [e for e in sums if not stopped or e in {x["epoch"] for x in ends}]
+            told_now = [worker_stage.seen_metrics(e, sums[e]) for e in whole]
+            for prefix, df in sets.items():
+                found = evaluate_each(df, net, [np.frombuffer(x["params"]) for x in ends], features_col,
+                                      label_col, cfg.scale)
+                for row, (loss, accuracy) in zip(told_now, found):
+                    row |= {f"{prefix}loss": loss, f"{prefix}accuracy": accuracy}
+            history += told_now
+            if ends and ends[-1]["m"] is not None:
+                params, m, v = (np.frombuffer(ends[-1][name]) for name in ("params", "m", "v"))
+                t = ends[-1]["t"]
+                if saving and sets:
+                    _save_state(spark, state_dir, last, entries[-1]["round"], t, params, m, v,
+                                log[-len(entries):], told_now, sums[last])
+            if stopped:
+                raise StopTraining(f"stopped after {done} rounds")
+            epoch, start_round = last + 1, 0
+    finally:
+        delete_folder(spark, folder)
+    nw.set_params(net.layers, params.astype(np.float32))
+    return TrainResult(network=net, round_log=log, history=history,
+                       training_seconds=time.perf_counter() - started,
+                       train_rows=sum(r["rows"] for r in log if r["epoch"] == 1),
+                       prepare_seconds=prepared_at - started)
+
+
+def _shard_step(spec: Network, cfg: TrainConfig):
+    """The local steps of one shard in one round, for ``worker_stage.run``."""
+    local = spec.copy_spec()
+
+    def step(state, epoch, rnd, shard, batches):
+        params, m, v, t = state
+        rng = np.random.default_rng([cfg.init_seed, epoch, rnd, shard])
+        delta, m, v, steps, rows, loss, correct = local_steps(local, params, m, v, t, batches, cfg, rng)
+        start = params.astype(np.float64)
+        delta = (start + delta).astype(np.float32).astype(np.float64) - start
+        return contribution(cfg.combine, delta, steps, rows), m, v, steps, rows, loss, correct
+    return step
+
+
+def _merge_step(cfg: TrainConfig):
+    """The next state from the shards' records in shard order, for ``worker_stage.run``."""
+    def merge(state, records):
+        params, m, v = (x.copy() for x in state[:3])
+        counts = np.array([r["rows"] for r in records], np.float64)
+        for lo in range(0, len(params), cfg.chunk_size):
+            part = slice(lo, lo + cfg.chunk_size)
+            delta, m[part], v[part] = merge_shards(cfg.combine, *(np.stack([
+                r[name][part].astype(np.float64) for r in records]) for name in ("delta", "m", "v")), counts)
+            params[part] += delta
+        return params, m, v, state[3] + max(int(r["steps"]) for r in records)
+    return merge
+
+
 def _epoch_metrics(epoch, seen, net, params, validation, train_eval, features_col, label_col, cfg):
     nw.set_params(net.layers, params.astype(np.float32))
     row = {"epoch": epoch}
@@ -522,3 +647,39 @@ def evaluate(df: DataFrame, net: Network, features_col: str = "features", label_
                    F.avg((F.col("prediction_index") == F.col(label_col)).cast("double"))
                    .alias("acc")).collect()[0]
     return r["loss"], r["acc"]
+
+
+def evaluate_each(df: DataFrame, net: Network, weights: list[np.ndarray], features_col: str,
+                  label_col: str, scale: float, floor: float = 1e-7) -> list[tuple]:
+    """``evaluate`` for several weight vectors of one network, in one pass over ``df``."""
+    sc = df.sparkSession.sparkContext
+    sent = sc.broadcast([w.astype(np.float32) for w in weights])
+    bare, width = net.copy_spec(), int(np.prod(net.input_shape))
+
+    def score(batches):
+        sums = np.zeros((len(sent.value), 3))
+        for batch in batches:
+            x_all = features_matrix(batch.column(features_col), width)
+            y_all = batch.column(label_col).to_numpy(zero_copy_only=False).astype(np.int64)
+            for lo in range(0, len(x_all), MINI_BATCH):
+                x, y = x_all[lo:lo + MINI_BATCH], y_all[lo:lo + MINI_BATCH]
+                if scale != 1.0:
+                    x = (x.astype(np.float64) / scale).astype(np.float32)
+                x = x.reshape((len(x),) + bare.input_shape)
+                for own, vector in zip(sums, sent.value):
+                    scores = nw.forward(nw.set_params(bare.layers, vector), x)
+                    if np.isnan(scores).any():
+                        raise ValueError("NaN in class scores")
+                    p = scores[np.arange(len(y)), y].astype(np.float64)
+                    own += (len(y), -np.log(np.maximum(p, floor)).sum(), (scores.argmax(axis=1) == y).sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(sums)), pa.int32()), *(pa.array(c) for c in sums.T.copy())],
+            ["network", "rows", "loss", "correct"])
+
+    found = {r["network"]: r for r in df.where(F.col(label_col).isNotNull()).repartition(
+        sc.defaultParallelism).mapInArrow(
+        score, "network int, rows double, loss double, correct double").groupBy("network").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "loss", "correct")]).collect()}
+    sent.unpersist()
+    return [(r["loss"] / r["rows"], r["correct"] / r["rows"]) if (r := found.get(i)) and r["rows"]
+            else (None, None) for i in range(len(weights))]

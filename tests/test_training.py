@@ -1,5 +1,7 @@
 """Data-parallel training: equivalence with sequential Adam, resume, update counts, laws."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +105,35 @@ def test_merging_on_the_executors_equals_merging_on_the_driver(spark, combine):
     assert a.history == b.history
 
 
+def test_rounds_start_no_jobs_of_their_own(spark):
+    df = examples(spark, n=600)
+    jobs = []
+    for epochs in (1, 6):
+        group = f"rounds-{epochs}"
+        spark.sparkContext.setJobGroup(group, "training")
+        cfg = training.TrainConfig(num_workers=3, window=1, batch_size=20, epochs=epochs)
+        result = training.train(df, spec(), cfg, id_col="id", validation=df)
+        assert len(result.round_log) >= 10 * epochs and len(result.history) == epochs
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[0] == jobs[1]
+
+
+@pytest.mark.parametrize("workers", [1, 3, 11])
+def test_workers_that_stay_train_as_rounds_of_their_own_do(spark, workers):
+    """Eleven workers share fewer tasks; nothing is left in the shared folder."""
+    df = examples(spark, n=700)
+    base = dict(num_workers=workers, window=2, batch_size=20, epochs=2, rounds_per_job=1)
+    a, b = (training.train(df, spec(), training.TrainConfig(merge_on=on, **base), id_col="id",
+                           validation=df) for on in ("workers", "driver"))
+    assert np.array_equal(nw.get_params(a.network.layers), nw.get_params(b.network.layers))
+    assert [{**r, "seconds": 0} for r in a.round_log] == [{**r, "seconds": 0} for r in b.round_log]
+    for ours, theirs in zip(a.history, b.history, strict=True):
+        assert ours == pytest.approx(theirs, rel=1e-6)
+    shared = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    assert not list(shared.glob("rounds-*"))
+
+
 def test_resume_after_stop_loses_and_repeats_nothing(spark, tmp_path):
     df = examples(spark, n=900)
     cfg = training.TrainConfig(num_workers=3, window=1, batch_size=100, epochs=2, scale=250.0,
