@@ -27,8 +27,11 @@ and safe under task retries:
 from __future__ import annotations
 
 import json
+import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache, partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -93,6 +96,10 @@ class TrainResult:
         return int(sum(r["shards"] for r in self.round_log))
 
 
+#: Noise values for an example from which drawing them beside the training pays.
+NOISE_AHEAD = 256
+
+
 def adam_step(params, m, v, t, grad, cfg: TrainConfig):
     """One Adam update (Kingma and Ba), in float64 state; returns new params, m, v."""
     m = cfg.beta1 * m + (1.0 - cfg.beta1) * grad
@@ -102,6 +109,24 @@ def adam_step(params, m, v, t, grad, cfg: TrainConfig):
     return params - cfg.learning_rate * m_hat / (np.sqrt(v_hat) + cfg.epsilon), m, v
 
 
+@cache
+def _noise_thread() -> ThreadPoolExecutor:
+    return ThreadPoolExecutor(1)
+
+
+def _noise_ahead(spec: Network, batches, rng):
+    """The dropout noise of each mini-batch; while one is trained on, the next one's is drawn."""
+    draw = partial(nw.training_noise, spec.layers, rng=rng)
+    if sum(math.prod(layer.in_shape) for layer in spec.layers if layer.rate) < NOISE_AHEAD:
+        yield from (draw(len(labels)) for _, labels in batches)
+        return
+    coming = _noise_thread().submit(draw, len(batches[0][1]))
+    for _, labels in batches[1:]:
+        now, coming = coming.result(), _noise_thread().submit(draw, len(labels))
+        yield now
+    yield coming.result()
+
+
 def local_steps(spec: Network, params, m, v, t0, batches, cfg: TrainConfig, rng):
     """Run Adam over ``batches`` (list of (x, labels)) from the central state.
 
@@ -111,9 +136,10 @@ def local_steps(spec: Network, params, m, v, t0, batches, cfg: TrainConfig, rng)
     m = m.astype(np.float64)
     v = v.astype(np.float64)
     loss_sum, correct, rows = 0.0, 0, 0
+    noise = _noise_ahead(spec, batches, rng)
     for step, (x, labels) in enumerate(batches, start=1):
         nw.set_params(spec.layers, p.astype(np.float32))
-        loss, ok, grad = nw.loss_and_gradients(spec.layers, x, labels, spec.num_classes, rng)
+        loss, ok, grad = nw.loss_and_gradients(spec.layers, x, labels, spec.num_classes, next(noise))
         p, m, v = adam_step(p, m, v, t0 + step, grad.astype(np.float64), cfg)
         loss_sum += loss
         correct += ok
@@ -226,10 +252,11 @@ def _vector(blob) -> np.ndarray:
 
 def merge_shards(combine: str, deltas, ms, vs, rows):
     """Merged change, moments of one chunk from its shards' rows (given in shard order)."""
-    delta = np.sum(deltas, axis=0)
+    alone = len(deltas) == 1
+    delta = deltas[0] if alone else np.sum(deltas, axis=0)
     if combine == "mean":
         delta = delta / max(float(np.sum(rows)), 1.0)
-    return delta, np.mean(ms, axis=0), np.mean(vs, axis=0)
+    return (delta, ms[0], vs[0]) if alone else (delta, np.mean(ms, axis=0), np.mean(vs, axis=0))
 
 
 def _merge_chunk(part: list, combine: str):

@@ -111,7 +111,8 @@ class Meeting:
         wait = 0.0001
         while self.store.get_file_info(path).type == fs.FileType.NotFound:
             time.sleep(wait)
-            wait = min(2 * wait, 0.01)
+            # Small steps, so that a task sleeps little longer than it has to.
+            wait = min(1.2 * wait, 0.01)
         with self.store.open_input_stream(path) as file:
             return file.read()
 

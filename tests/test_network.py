@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pixelframe.operators import network as nw
+from pixelframe.operators import training
 from pixelframe.operators.layers import Network, preset_network
 
 
@@ -105,3 +106,23 @@ def test_param_vector_round_trip():
     assert len(vec) == net.parameters
     nw.set_params(net.layers, vec * 2)
     assert np.allclose(nw.get_params(net.layers), vec * 2)
+
+
+def test_noise_drawn_beside_the_training_changes_nothing(monkeypatch):
+    net = small_net(dtype=np.float32)
+    rng = np.random.default_rng(2)
+    batches = [(rng.normal(size=(n, 5, 6, 2)).astype(np.float32), rng.integers(0, 4, n)) for n in (7, 7, 3)]
+    start = nw.get_params(net.layers)
+    found = []
+    for least in (0, 1 << 40):
+        monkeypatch.setattr(training, "NOISE_AHEAD", least)
+        found.append(training.local_steps(net, start, 0 * start, 0 * start, 0, batches,
+                                          training.TrainConfig(), np.random.default_rng(9)))
+    drawn = np.random.default_rng(9)
+    p, m, v = start.astype(np.float64), 0.0, 0.0
+    for step, (x, labels) in enumerate(batches, start=1):
+        nw.set_params(net.layers, p.astype(np.float32))
+        grad = nw.loss_and_gradients(net.layers, x, labels, 4, drawn)[2]
+        p, m, v = training.adam_step(p, m, v, step, grad.astype(np.float64), training.TrainConfig())
+    for change, *_ in found:
+        assert np.array_equal(change, p - start)
