@@ -126,3 +126,26 @@ def test_noise_drawn_beside_the_training_changes_nothing(monkeypatch):
         p, m, v = training.adam_step(p, m, v, step, grad.astype(np.float64), training.TrainConfig())
     for change, *_ in found:
         assert np.array_equal(change, p - start)
+
+
+def test_a_pass_used_again_gives_what_a_new_one_does():
+    net = small_net(dtype=np.float32)
+    rng = np.random.default_rng(8)
+    kept = nw.TrainingPass(net.layers, 6)
+    kept.params[:] = nw.get_params(net.layers)
+    for _ in range(3):
+        x, labels = rng.normal(size=(6, 5, 6, 2)).astype(np.float32), rng.integers(0, 4, 6)
+        gradient = kept.backward(kept.forward(x, None), labels)
+        assert np.array_equal(gradient, nw.loss_and_gradients(net.layers, x, labels, 4, None)[2])
+
+
+def test_first_of_equal_maxima_takes_the_gradient():
+    net = Network([nw.Layer("conv2d", units=1, kernel=(1, 1), weights=np.ones(1, np.float32),
+                            bias=np.zeros(1, np.float32)),
+                   nw.Layer("max_pool2d", kernel=(2, 2)), nw.Layer("flatten"),
+                   nw.Layer("dense", units=2, activation="softmax", bias=np.zeros(2, np.float32),
+                            weights=np.array([1, -1], np.float32))], (2, 2, 1))
+    x = np.full((1, 2, 2, 1), 0.5, np.float32)
+    _, _, gradient = nw.loss_and_gradients(net.layers, x, np.array([1]), 2, None)
+    p = 1 / (1 + np.exp(-1.0))
+    assert np.allclose(gradient[:2], [2 * p * 0.5, 2 * p])
