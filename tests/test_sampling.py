@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from pixelframe.functions.keys import seeded_key
 from pixelframe.operators import sampling
 from pixelframe.operators.ordinal import with_position
 
@@ -64,6 +65,24 @@ def test_assign_batches_numbers_each_shard_densely(spark):
         assert all(v == 100 for b, v in sizes.items() if b != full[-1])
 
 
+def test_assign_batches_computes_its_input_once(spark):
+    """It may be costly, such as photos to decode."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = _ids(spark, 500, 3).mapInArrow(count, "key string")
+    rows = sampling.assign_batches(df, "key", num_workers=3, seed=5, number_col="n").withColumn(
+        "order", seeded_key(5, "key")).collect()
+    assert computed.value == len(rows) == 500
+    for shard in range(3):
+        own = sorted((r["order"], r["key"], r["n"]) for r in rows if r["shard"] == shard)
+        assert [n for _, _, n in own] == list(range(len(own)))
+
+
 def test_more_shards_than_rows(spark):
     df = _ids(spark, 3, 1)
     out = sampling.assign_batches(df, "key", num_workers=10, batch_size=100, window=5)
