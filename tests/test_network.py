@@ -128,6 +128,17 @@ def test_noise_drawn_beside_the_training_changes_nothing(monkeypatch):
         assert np.array_equal(change, p - start)
 
 
+def test_noise_drawn_at_once_is_what_each_mini_batch_would_draw():
+    net = small_net(dtype=np.float32)
+    rng = np.random.default_rng(3)
+    noisy = [layer for layer in net.layers if layer.kind == "gaussian_dropout"]
+    for found in nw.training_noise(net.layers, 7, np.random.default_rng(3), batches=3):
+        assert len(found) == len(noisy) > 0
+        for layer, noise in zip(noisy, found):
+            expected = nw.dropout_noise(rng, (7, *layer.in_shape), layer.rate)
+            assert np.array_equal(nw.examples_last(expected), noise)
+
+
 def test_a_pass_used_again_gives_what_a_new_one_does():
     net = small_net(dtype=np.float32)
     rng = np.random.default_rng(8)
