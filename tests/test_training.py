@@ -154,6 +154,22 @@ def test_resume_after_stop_loses_and_repeats_nothing(spark, tmp_path):
                            atol=1e-6)
 
 
+def test_states_are_saved_by_a_task_without_examples(spark, tmp_path, monkeypatch):
+    """So that no worker stops training for it."""
+    rows_of = []
+    run = training.worker_stage.run
+
+    def watched(rows, tasks, *rest):
+        found = {r[0]: r[1] for r in rows.groupBy(F.col("shard") % tasks).count().collect()}
+        rows_of.append([found.get(task, 0) for task in range(tasks)])
+        return run(rows, tasks, *rest)
+
+    monkeypatch.setattr(training.worker_stage, "run", watched)
+    cfg = training.TrainConfig(num_workers=1, epochs=1, checkpoint_every=1)
+    training.train(examples(spark), spec(), cfg, id_col="id", state_dir=str(tmp_path / "state"))
+    assert rows_of == [[260, 0]]
+
+
 def test_unreadable_state_is_an_error(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_bytes(b"not parquet, made up for this test")
     with pytest.raises(Exception):
